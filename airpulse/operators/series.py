@@ -100,3 +100,26 @@ def series_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     out = seg.join(offsets.select(*keys, SEGMENT, "_seg_offset"), [*keys, SEGMENT])
     return (out.withColumn(name, (F.col("_seg_offset") + F.col(_POS)).cast("int"))
                .drop("_seg_offset", _POS, SEGMENT))
+
+
+def range_windows(df: DataFrame, keys: Sequence[str], ts: str, stage: Stage, span_micros: int,
+                  segment_micros: int) -> DataFrame:
+    """Time-framed windows over ``(ts - span, ts]`` without a per-device task.
+
+    Each row is processed in its own time segment and also copied, as context only,
+    into the later segments whose rows can still see it (one extra copy when the span
+    does not exceed the segment length). ``stage`` receives a window spec already
+    framed on epoch microseconds and returns the new columns; only the rows in their
+    own segment are kept.
+    """
+    micros = F.unix_micros(F.col(ts))
+    own = F.floor(micros / F.lit(segment_micros))
+    last = F.floor((micros + F.lit(span_micros - 1)) / F.lit(segment_micros))
+    cols = df.columns
+    spread = (df.withColumn("_us", micros).withColumn("_own_seg", own)
+                .withColumn(SEGMENT, F.explode(F.sequence(own, last))))
+    w = (Window.partitionBy(*keys, SEGMENT).orderBy("_us")
+         .rangeBetween(-(span_micros - 1), 0))
+    out = spread.withColumns(stage(w))
+    new_cols = [c for c in out.columns if c not in spread.columns]
+    return out.where(F.col(SEGMENT) == F.col("_own_seg")).select(*cols, *new_cols)

@@ -8,11 +8,12 @@ five-reading average of that difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpulse.functions import time as tf
-from airpulse.operators.alerts import first_per_group, first_rising_alerts, tiered_alerts
+from airpulse.operators.alerts import first_rising_alerts, tiered_alerts
+from airpulse.operators.runs import label_runs
 from airpulse.operators.series import SEGMENT, series_position, series_windows
 from airpulse.operators.trend import add_trend, trend_stages
 from airpulse.plans.common import CLEAN_SQL, SERIES_ORDER, clean_series
@@ -86,21 +87,8 @@ def high_co2_episodes(spark: SparkSession, tables_dir: str, threshold: float = 1
     flagged = series_windows(trend.withColumn(SEGMENT, tf.day_bucket("ts")), ["device_id"],
                              list(SERIES_ORDER), [starts], look_back=1, look_ahead=0,
                              segment=F.col(SEGMENT)).withColumn(SEGMENT, tf.day_bucket("ts"))
-    # Start timestamp of the run each high row belongs to, inside its segment.
-    w_seg = (Window.partitionBy("device_id", SEGMENT).orderBy(*SERIES_ORDER)
-             .rowsBetween(Window.unboundedPreceding, 0))
-    flagged = flagged.withColumn(
-        "_run_start", F.last(F.when(F.col("_start"), F.col("ts")), ignorenulls=True).over(w_seg))
-    # Runs carried into a segment from an earlier one: last start of earlier segments.
-    seg_starts = flagged.groupBy("device_id", SEGMENT).agg(
-        F.max(F.when(F.col("_start"), F.col("ts"))).alias("_seg_last_start"))
-    w_prev = (Window.partitionBy("device_id").orderBy(SEGMENT)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = seg_starts.withColumn(
-        "_carry_start", F.last("_seg_last_start", ignorenulls=True).over(w_prev))
-    runs = (flagged.where("_high")
-            .join(carry.select("device_id", SEGMENT, "_carry_start"), ["device_id", SEGMENT])
-            .withColumn("start_ts", F.coalesce("_run_start", "_carry_start")))
+    runs = label_runs(flagged, ["device_id"], list(SERIES_ORDER), "_high", "_start",
+                      out="start_ts")
     return (runs.groupBy("device_id", "start_ts")
             .agg(F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
                  F.max("avg_window_co2_ppm").alias("peak_avg_co2_ppm"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from airpulse.functions import time as tf
 from airpulse.functions import values as vf
 
-LATEST_FIRST = (F.col("received_at").desc(), F.col("reading_id").desc())
 
 
 def distinct_readings(df: DataFrame, key: str = "reading_id") -> DataFrame:
@@ -25,13 +24,15 @@ def distinct_readings(df: DataFrame, key: str = "reading_id") -> DataFrame:
 
 def latest_resends(df: DataFrame, partition_by: Sequence[str | Column] = ("device_id", "ts"),
                    keys: Sequence[str] = ("device_id", "ts"),
-                   newest_first: Sequence[Column] = LATEST_FIRST) -> DataFrame:
+                   newest_first: Sequence[Column] | None = None) -> DataFrame:
     """Keep, per ``keys``, the newest arrival; also removes full-row redeliveries.
 
     ``partition_by`` may be any grouping coarser than ``keys`` (for example device and
     day) so that a later window on the same grouping reuses this shuffle. The default
     spreads even a device that reports thousands of times a minute across tasks.
     """
+    if newest_first is None:
+        newest_first = (F.col("received_at").desc(), F.col("reading_id").desc())
     order = [F.col(k) for k in keys] + list(newest_first)
     w = Window.partitionBy(*partition_by).orderBy(*order)
     same_key_as_previous = None

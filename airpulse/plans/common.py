@@ -10,7 +10,7 @@ from airpulse.operators.cleaning import clean_readings, distinct_readings, valid
 from airpulse.operators.series import SEGMENT, daily_segment
 from airpulse.sources.tables import readings
 
-SERIES_ORDER = (F.col("ts"), F.col("reading_id"))
+SERIES_ORDER = ("ts", "reading_id")
 
 
 def clean_series(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:

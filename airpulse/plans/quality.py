@@ -286,7 +286,7 @@ FROM j GROUP BY 1, 2"""
 
 DEVICE_LAST_SEEN_SQL = "WITH " + DISTINCT_SQL + """,
 r AS (SELECT * FROM dist WHERE ts >= TIMESTAMPTZ '2020-01-01 00:00:00+00'),
-l AS (SELECT device_id, max(ts) AS last_ts, arg_max(co2_ppm, (ts, reading_id)) AS co2_ppm FROM r GROUP BY 1),
+l AS (SELECT device_id, max(ts) AS last_ts, arg_max_null(co2_ppm, (ts, reading_id)) AS co2_ppm FROM r GROUP BY 1),
 e AS (SELECT max(ts) AS end_ts FROM r)
 SELECT d.device_id, l.last_ts, l.co2_ppm, (epoch_us(e.end_ts) - epoch_us(l.last_ts)) / 60e6 AS silent_minutes,
        coalesce((epoch_us(e.end_ts) - epoch_us(l.last_ts)) / 60e6 > 60, true) AS stale

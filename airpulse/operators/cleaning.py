@@ -33,7 +33,10 @@ def latest_resends(df: DataFrame, partition_by: Sequence[str | Column] = ("devic
     """
     if newest_first is None:
         newest_first = (F.col("received_at").desc(), F.col("reading_id").desc())
-    order = [F.col(k) for k in keys] + list(newest_first)
+    # Keys already in the partitioning add nothing to the order; leaving them out lets a
+    # later window ordered by (ts, ...) in the same partitioning reuse this sort.
+    in_partition = {p for p in partition_by if isinstance(p, str)}
+    order = [F.col(k) for k in keys if k not in in_partition] + list(newest_first)
     w = Window.partitionBy(*partition_by).orderBy(*order)
     same_key_as_previous = None
     for k in keys:

@@ -16,7 +16,7 @@ from airpulse.operators.alerts import first_rising_alerts, tiered_alerts
 from airpulse.operators.runs import label_runs
 from airpulse.operators.series import SEGMENT, series_position, series_windows
 from airpulse.operators.trend import add_trend, trend_stages
-from airpulse.plans.common import CLEAN_SQL, SERIES_ORDER, clean_series
+from airpulse.plans.common import CLEAN_SQL, SERIES_ORDER, clean_series, clean_series_order
 
 ALERT_COLUMNS = ["device_id", "ts", "reading_id", "co2_ppm", "avg_window_co2_ppm", "avg_slope"]
 NOTIFICATION_LEVELS = (1000.0, 1800.0)
@@ -25,7 +25,7 @@ NOTIFICATION_LEVELS = (1000.0, 1800.0)
 def device_trend(spark: SparkSession, tables_dir: str, frame: tuple[int, int] = (-2, 2)) -> DataFrame:
     """Clean series with prev_co2_ppm, delta, avg_window_co2_ppm and avg_slope."""
     series = clean_series(spark, tables_dir)
-    return add_trend(series, keys=["device_id"], order=SERIES_ORDER, frame=frame,
+    return add_trend(series, keys=["device_id"], order=clean_series_order(), frame=frame,
                      segment=F.col(SEGMENT))
 
 
@@ -59,7 +59,7 @@ def tiered_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend whose frames reset at UTC midnight: one series per device and day."""
     series = clean_series(spark, tables_dir).withColumn("day", tf.utc_day("ts"))
-    return series_windows(series, ["device_id", SEGMENT], list(SERIES_ORDER),
+    return series_windows(series, ["device_id", SEGMENT], clean_series_order(),
                           trend_stages(), look_back=3, look_ahead=2, segment=None)
 
 
@@ -85,7 +85,7 @@ def high_co2_episodes(spark: SparkSession, tables_dir: str, threshold: float = 1
         return {"_high": high, "_start": high & ~prev_high}
 
     flagged = series_windows(trend.withColumn(SEGMENT, tf.day_bucket("ts")), ["device_id"],
-                             list(SERIES_ORDER), [starts], look_back=1, look_ahead=0,
+                             clean_series_order(), [starts], look_back=1, look_ahead=0,
                              segment=F.col(SEGMENT)).withColumn(SEGMENT, tf.day_bucket("ts"))
     runs = label_runs(flagged, ["device_id"], list(SERIES_ORDER), "_high", "_start",
                       out="start_ts")

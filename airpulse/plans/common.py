@@ -13,6 +13,13 @@ from airpulse.sources.tables import readings
 SERIES_ORDER = ("ts", "reading_id")
 
 
+def clean_series_order() -> list:
+    """Order of a clean series, equal to (ts, reading_id) because de-duplication leaves
+    one row per device and ts; spelled like the de-duplication order so that the
+    series windows reuse its sort instead of sorting the readings again."""
+    return [F.col("ts"), F.col("received_at").desc(), F.col("reading_id").desc()]
+
+
 def clean_series(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Clean readings prepared for per-device series windows.
 

@@ -20,7 +20,7 @@ from airpulse.operators.cleaning import clean_readings, invalid_reason, latest_r
 from airpulse.operators.series import SEGMENT, daily_segment
 from airpulse.operators.trend import add_trend
 from airpulse.plans.alerts import ALERT_COLUMNS
-from airpulse.plans.common import SERIES_ORDER
+from airpulse.plans.common import clean_series_order
 from airpulse.plans.ingest import parsed_messages
 from airpulse.plans.registry import RECIPIENT_KEY, notification_outbox
 from airpulse.session import new_work_dir
@@ -42,7 +42,7 @@ def fleet_alert_tables(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = tagged.where(F.col("reason").isNotNull())
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     series = clean_readings(valid.withColumn(SEGMENT, daily_segment("ts")), partition_by=("device_id", SEGMENT))
-    trend = add_trend(series, keys=["device_id"], order=SERIES_ORDER, segment=F.col(SEGMENT))
+    trend = add_trend(series, keys=["device_id"], order=clean_series_order(), segment=F.col(SEGMENT))
     return first_rising_alerts(trend, 1000.0).select(*ALERT_COLUMNS), quarantine
 
 

@@ -11,7 +11,8 @@ from airpulse.functions import time as tf
 from airpulse.functions import values as vf
 from airpulse.operators.runs import label_runs
 from airpulse.operators.series import SEGMENT, series_windows
-from airpulse.plans.common import CLEAN_SQL, DISTINCT_SQL, SERIES_ORDER, clean_series, distinct_rows
+from airpulse.plans.common import (CLEAN_SQL, DISTINCT_SQL, SERIES_ORDER, clean_series,
+                                   clean_series_order, distinct_rows)
 from airpulse.sources.tables import device_models, devices, readings, sites
 
 
@@ -76,7 +77,7 @@ def stuck_sensor_runs(spark: SparkSession, tables_dir: str, min_readings: int =
         return {"_member": value.isNotNull(),
                 "_start": value.isNotNull() & (prev.isNull() | (prev != value))}
 
-    flagged = series_windows(series, ["device_id"], list(SERIES_ORDER), [stage], 1, 0,
+    flagged = series_windows(series, ["device_id"], clean_series_order(), [stage], 1, 0,
                              segment=F.col(SEGMENT)).withColumn(SEGMENT, tf.day_bucket("ts"))
     runs = label_runs(flagged, ["device_id"], list(SERIES_ORDER), "_member", "_start")
     out = runs.groupBy("device_id", F.col("run_start").alias("start_ts")).agg(

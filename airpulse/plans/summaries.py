@@ -18,7 +18,7 @@ from airpulse.functions.bands import air_quality_band, band_case_sql, band_rank
 from airpulse.operators.cleaning import valid_readings
 from airpulse.operators.series import SEGMENT, range_windows, series_windows
 from airpulse.plans.common import (CLEAN_SQL, DISTINCT_SQL, SERIES_ORDER, VALID_ANY_CLOCK_SQL,
-                                   VALID_SQL, clean_rows, clean_series, distinct_rows,
+                                   VALID_SQL, clean_rows, clean_series, clean_series_order, distinct_rows,
                                    valid_clean_rows, with_day)
 from airpulse.sources.tables import devices, sites
 
@@ -103,7 +103,7 @@ def band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         return {"_changed": (prev.isNotNull() & (prev != F.col("_band"))).cast("int"),
                 "_up": (prev.isNotNull() & (F.col("_band") > prev)).cast("int")}
 
-    out = series_windows(series, ["device_id", SEGMENT], list(SERIES_ORDER), [stage], 1, 0)
+    out = series_windows(series, ["device_id", SEGMENT], clean_series_order(), [stage], 1, 0)
     out = with_day(out).groupBy("device_id", "day").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("_changed").cast("long").alias("transitions"),
         F.sum("_up").cast("long").alias("upward"))

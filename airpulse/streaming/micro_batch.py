@@ -73,9 +73,12 @@ class DedupWriter:
             recent = written.where(F.col("day") >= F.lit(wm.date())) if wm is not None else written
             ontime = (ontime.join(recent.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
                       .join(recent.select("reading_id"), "reading_id", "left_anti"))
-            late = late.join(written.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
+            # Joining on day as well lets dynamic partition pruning read only the days the
+            # late rows fall in.
+            late = late.join(written.select("device_id", "ts", "day"), ["device_id", "ts", "day"], "left_anti")
         if late_written is not None:
-            late = late.join(late_written.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
+            late = late.join(late_written.select("device_id", "ts", "day"), ["device_id", "ts", "day"],
+                             "left_anti")
         ontime.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(self.out_dir, batch_id))
         late.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(self.late_dir, batch_id))
         commits.commit(batch_id, b.agg(F.max("ts")).first()[0])

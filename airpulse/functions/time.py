@@ -64,6 +64,11 @@ def floor_to(ts: str | Column, micros: int) -> Column:
     return F.timestamp_micros(F.floor(epoch_micros(ts) / F.lit(micros)) * F.lit(micros))
 
 
+def shift(ts: str | Column, micros: int) -> Column:
+    """``ts`` moved by a fixed number of microseconds (no calendar or time-zone rules)."""
+    return F.timestamp_micros(epoch_micros(ts) + F.lit(micros))
+
+
 def week_start(day: str | Column) -> Column:
     """Monday on or before a date."""
     d = _col(day)

@@ -263,3 +263,30 @@ def test_flagship_plan_stays_in_the_jvm(spark, sf0001):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     scan = alerts.first_rising_alert(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     assert "temperature_c" not in scan and "status" not in scan  # only needed columns are read
+
+
+# ---------------------------------------------------------------- ventilation
+
+
+def test_decay_fit_recovers_a_known_air_change_rate(spark):
+    from airpulse.plans.ventilation import decay_stretches
+    # Made-up decay: 420 ppm outdoors plus 1000 ppm excess decaying at 2 air changes per
+    # hour, sampled every five minutes, after a flat occupied hour.
+    t0 = dt.datetime(2026, 3, 2, 22, 0, tzinfo=dt.timezone.utc)
+    rows = [(1, t0 + dt.timedelta(minutes=5 * i), i, 1420.0) for i in range(12)]
+    rows += [(1, t0 + dt.timedelta(minutes=60 + 5 * i), 12 + i, 420 + 1000 * math.exp(-2 * (5 * i) / 60))
+             for i in range(1, 13)]
+    df = literal_table(spark, rows, "device_id long, ts timestamp, reading_id long, co2_ppm double")
+    runs = decay_stretches(df).toPandas()
+    assert len(runs) == 12 and runs["run_start"].nunique() == 1
+    h = np.array([(t - runs["ts"].min()).total_seconds() / 3600 for t in runs["ts"]])
+    slope = np.polyfit(h, np.log(runs["co2_ppm"] - 420), 1)[0]
+    assert abs(-slope - 2.0) < 1e-9
+
+
+def test_ventilation_and_baseline_run_on_tables(spark, sf0001):
+    from airpulse.plans.ventilation import outdoor_baseline, ventilation_decay
+    v = ventilation_decay(spark, sf0001).toPandas()
+    assert len(v) > 0 and (v["readings"] >= 6).all() and (v["start_co2_ppm"] >= 800).all()
+    b = outdoor_baseline(spark, sf0001).toPandas()
+    assert len(b) > 0 and (b["outdoor_ppm"] > 0).all()

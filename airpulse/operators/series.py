@@ -59,8 +59,9 @@ def series_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     if segment is None:
         return apply_stages(df, Window.partitionBy(*keys).orderBy(*order), stages)
 
+    had_segment = SEGMENT in df.columns
     base_cols = [c for c in df.columns if c != SEGMENT]
-    seg = df if SEGMENT in df.columns else df.withColumn(SEGMENT, segment)
+    seg = df if had_segment else df.withColumn(SEGMENT, segment)
     w_local = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
     seg = (seg.withColumn(_POS, F.row_number().over(w_local))
               .withColumn(_CNT, F.count(F.lit(1)).over(Window.partitionBy(*keys, SEGMENT))))
@@ -75,7 +76,7 @@ def series_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     edges = apply_stages(edges, Window.partitionBy(*keys).orderBy(*order), stages)
     edges = edges.where((F.col(_POS) <= look_back) | (from_end <= look_ahead))
 
-    out_cols = base_cols + new_cols
+    out_cols = base_cols + new_cols + ([SEGMENT] if had_segment else [])
     return interior.select(*out_cols).unionByName(edges.select(*out_cols))
 
 
@@ -123,3 +124,32 @@ def range_windows(df: DataFrame, keys: Sequence[str], ts: str, stage: Stage, spa
     out = spread.withColumns(stage(w))
     new_cols = [c for c in out.columns if c not in spread.columns]
     return out.where(F.col(SEGMENT) == F.col("_own_seg")).select(*cols, *new_cols)
+
+
+SEGMENT_ROWS_CONF = "airpulse.series.segmentRows"
+DEFAULT_SEGMENT_ROWS = 2_000_000
+MAX_SPLITS_PER_DAY = 288  # never shorter than five minutes
+
+
+def with_adaptive_segment(df: DataFrame, keys: Sequence[str], ts: str = "ts",
+                          target_rows: int | None = None) -> DataFrame:
+    """Add ``SEGMENT``: fixed-length time buckets per series, one UTC day long unless the
+    series' busiest day holds more than ``target_rows`` rows, in which case that series
+    gets proportionally shorter buckets (down to five minutes).
+
+    The bucket length is fixed per series, so segments never decrease along ``ts``. Only
+    series that need splitting are looked up, and there can be at most
+    ``rows per day / target_rows`` of them, so that small table is broadcast.
+    ``target_rows`` defaults to the session setting ``airpulse.series.segmentRows``.
+    """
+    if target_rows is None:
+        target_rows = int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
+    day = tf.day_bucket(ts)
+    per_day = df.groupBy(*keys, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    splits = F.least(F.lit(MAX_SPLITS_PER_DAY), F.ceil(F.max("_n") / F.lit(float(target_rows))))
+    hot = (per_day.groupBy(*keys).agg(splits.cast("long").alias("_splits"))
+           .where(F.col("_splits") > 1))
+    out = df.join(F.broadcast(hot), list(keys), "left")
+    bucket = F.lit(tf.MICROS_PER_DAY) / F.coalesce(F.col("_splits"), F.lit(1))
+    return (out.withColumn(SEGMENT, F.floor(tf.epoch_micros(ts) / bucket).cast("long"))
+               .drop("_splits"))

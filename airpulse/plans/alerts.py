@@ -37,8 +37,8 @@ def first_rising_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-reading trend table with each reading's 1-based position in its device series."""
     trend = device_trend(spark, tables_dir)
-    positioned = series_position(trend.withColumn(SEGMENT, tf.day_bucket("ts")), ["device_id"],
-                                 SERIES_ORDER, name="position", segment=F.col(SEGMENT))
+    positioned = series_position(trend, ["device_id"], SERIES_ORDER, name="position",
+                                 segment=F.col(SEGMENT))
     return positioned.select("device_id", "ts", "reading_id", "position", "co2_ppm",
                              "prev_co2_ppm", "delta", "avg_window_co2_ppm", "avg_slope")
 
@@ -59,13 +59,13 @@ def tiered_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend whose frames reset at UTC midnight: one series per device and day."""
     series = clean_series(spark, tables_dir).withColumn("day", tf.utc_day("ts"))
-    return series_windows(series, ["device_id", SEGMENT], clean_series_order(),
-                          trend_stages(), look_back=3, look_ahead=2, segment=None)
+    return series_windows(series, ["device_id", "day"], clean_series_order(),
+                          trend_stages(), look_back=3, look_ahead=2, segment=F.col(SEGMENT))
 
 
 def daily_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First rising exceedance of 1000 ppm per device and UTC day."""
-    alerts = first_rising_alerts(daily_trend(spark, tables_dir), 1000.0, keys=["device_id", SEGMENT])
+    alerts = first_rising_alerts(daily_trend(spark, tables_dir), 1000.0, keys=["device_id", "day"])
     return alerts.select("device_id", "day", "ts", "reading_id", "co2_ppm",
                          "avg_window_co2_ppm", "avg_slope")
 
@@ -84,9 +84,8 @@ def high_co2_episodes(spark: SparkSession, tables_dir: str, threshold: float = 1
         prev_high = F.coalesce(F.lag(high, 1).over(w), F.lit(False))
         return {"_high": high, "_start": high & ~prev_high}
 
-    flagged = series_windows(trend.withColumn(SEGMENT, tf.day_bucket("ts")), ["device_id"],
-                             clean_series_order(), [starts], look_back=1, look_ahead=0,
-                             segment=F.col(SEGMENT)).withColumn(SEGMENT, tf.day_bucket("ts"))
+    flagged = series_windows(trend, ["device_id"], clean_series_order(), [starts],
+                             look_back=1, look_ahead=0, segment=F.col(SEGMENT))
     runs = label_runs(flagged, ["device_id"], list(SERIES_ORDER), "_high", "_start",
                       out="start_ts")
     return (runs.groupBy("device_id", "start_ts")

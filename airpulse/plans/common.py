@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airpulse.functions import time as tf
 from airpulse.operators.cleaning import clean_readings, distinct_readings, valid_readings
-from airpulse.operators.series import SEGMENT, daily_segment
+from airpulse.operators.series import SEGMENT, with_adaptive_segment
 from airpulse.sources.tables import readings
 
 SERIES_ORDER = ("ts", "reading_id")
@@ -23,13 +23,14 @@ def clean_series_order() -> list:
 def clean_series(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Clean readings prepared for per-device series windows.
 
-    De-duplication runs in the same (device, UTC day) partitioning as the series
+    De-duplication runs in the same (device, segment) partitioning as the series
     windows that follow, so the whole alert pipeline shuffles the readings once.
+    Segments are UTC days, shortened for devices whose busiest day is too large for
+    one task (see ``with_adaptive_segment``); the ``SEGMENT`` column is kept.
     """
     cols = ["reading_id", "device_id", "ts", "co2_ppm", "received_at", *extra]
     r = readings(spark, tables_dir).select(*dict.fromkeys(cols))
-    r = r.withColumn(SEGMENT, daily_segment("ts"))
-    return clean_readings(r, partition_by=("device_id", SEGMENT))
+    return clean_readings(with_adaptive_segment(r, ["device_id"]), partition_by=("device_id", SEGMENT))
 
 
 def clean_rows(spark: SparkSession, tables_dir: str, *cols: str, nan_as_null: bool = True) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airpulse.functions import time as tf
 from airpulse.operators.alerts import first_rising_alerts
 from airpulse.operators.cleaning import clean_readings, invalid_reason, latest_resends
-from airpulse.operators.series import SEGMENT, daily_segment
+from airpulse.operators.series import SEGMENT, with_adaptive_segment
 from airpulse.operators.trend import add_trend
 from airpulse.plans.alerts import ALERT_COLUMNS
 from airpulse.plans.common import clean_series_order
@@ -41,7 +41,7 @@ def fleet_alert_tables(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = raw.withColumn("reason", invalid_reason())
     quarantine = tagged.where(F.col("reason").isNotNull())
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    series = clean_readings(valid.withColumn(SEGMENT, daily_segment("ts")), partition_by=("device_id", SEGMENT))
+    series = clean_readings(with_adaptive_segment(valid, ["device_id"]), partition_by=("device_id", SEGMENT))
     trend = add_trend(series, keys=["device_id"], order=clean_series_order(), segment=F.col(SEGMENT))
     return first_rising_alerts(trend, 1000.0).select(*ALERT_COLUMNS), quarantine
 

@@ -103,8 +103,9 @@ def band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         return {"_changed": (prev.isNotNull() & (prev != F.col("_band"))).cast("int"),
                 "_up": (prev.isNotNull() & (F.col("_band") > prev)).cast("int")}
 
-    out = series_windows(series, ["device_id", SEGMENT], clean_series_order(), [stage], 1, 0)
-    out = with_day(out).groupBy("device_id", "day").agg(
+    out = series_windows(with_day(series), ["device_id", "day"], clean_series_order(), [stage], 1, 0,
+                         segment=F.col(SEGMENT))
+    out = out.groupBy("device_id", "day").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("_changed").cast("long").alias("transitions"),
         F.sum("_up").cast("long").alias("upward"))
     return out

@@ -132,23 +132,24 @@ MAX_SPLITS_PER_DAY = 288  # never shorter than five minutes
 
 
 def with_adaptive_segment(df: DataFrame, keys: Sequence[str], ts: str = "ts",
-                          target_rows: int | None = None) -> DataFrame:
+                          target_rows: int | None = None, burst_factor: float = 4.0) -> DataFrame:
     """Add ``SEGMENT``: fixed-length time buckets per series, one UTC day long unless the
-    series' busiest day holds more than ``target_rows`` rows, in which case that series
-    gets proportionally shorter buckets (down to five minutes).
-
-    The bucket length is fixed per series, so segments never decrease along ``ts``. Only
-    series that need splitting are looked up, and there can be at most
-    ``rows per day / target_rows`` of them, so that small table is broadcast.
-    ``target_rows`` defaults to the session setting ``airpulse.series.segmentRows``.
+    series reports more than ``target_rows / burst_factor`` rows per active day, in which
+    case that series gets proportionally shorter buckets (down to five minutes).
+
+    One map-side-combined aggregation per series (row count and approximate number of
+    active days) sizes the buckets; ``burst_factor`` leaves room for days busier than
+    the average. The bucket length is fixed per series, so segments never decrease
+    along ``ts``. Only series that need splitting are looked up, and there can be at
+    most ``rows per day / target_rows * burst_factor`` of them, so that small table is
+    broadcast. ``target_rows`` defaults to the session setting
+    ``airpulse.series.segmentRows``.
     """
     if target_rows is None:
         target_rows = int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
-    day = tf.day_bucket(ts)
-    per_day = df.groupBy(*keys, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
-    splits = F.least(F.lit(MAX_SPLITS_PER_DAY), F.ceil(F.max("_n") / F.lit(float(target_rows))))
-    hot = (per_day.groupBy(*keys).agg(splits.cast("long").alias("_splits"))
-           .where(F.col("_splits") > 1))
+    per_day = F.count(F.lit(1)) / F.approx_count_distinct(tf.day_bucket(ts))
+    splits = F.least(F.lit(MAX_SPLITS_PER_DAY), F.ceil(per_day * F.lit(burst_factor) / F.lit(float(target_rows))))
+    hot = df.groupBy(*keys).agg(splits.cast("long").alias("_splits")).where(F.col("_splits") > 1)
     out = df.join(F.broadcast(hot), list(keys), "left")
     bucket = F.lit(tf.MICROS_PER_DAY) / F.coalesce(F.col("_splits"), F.lit(1))
     return (out.withColumn(SEGMENT, F.floor(tf.epoch_micros(ts) / bucket).cast("long"))

@@ -104,14 +104,17 @@ def series_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def range_windows(df: DataFrame, keys: Sequence[str], ts: str, stage: Stage, span_micros: int,
-                  segment_micros: int) -> DataFrame:
+                  segment_micros: int,
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Time-framed windows over ``(ts - span, ts]`` without a per-device task.
 
     Each row is processed in its own time segment and also copied, as context only,
     into the later segments whose rows can still see it (one extra copy when the span
     does not exceed the segment length). ``stage`` receives a window spec already
     framed on epoch microseconds and returns the new columns; only the rows in their
-    own segment are kept.
+    own segment are kept. ``prepare`` may filter the spread rows first (for example
+    de-duplicate them within ``keys`` and ``SEGMENT``); every copy of a row lands in the
+    same segments as the row, so such steps share the window's shuffle.
     """
     micros = F.unix_micros(F.col(ts))
     own = F.floor(micros / F.lit(segment_micros))
@@ -119,6 +122,8 @@ def range_windows(df: DataFrame, keys: Sequence[str], ts: str, stage: Stage, spa
     cols = df.columns
     spread = (df.withColumn("_us", micros).withColumn("_own_seg", own)
                 .withColumn(SEGMENT, F.explode(F.sequence(own, last))))
+    if prepare is not None:
+        spread = prepare(spread)
     w = (Window.partitionBy(*keys, SEGMENT).orderBy("_us")
          .rangeBetween(-(span_micros - 1), 0))
     out = spread.withColumns(stage(w))

@@ -77,15 +77,18 @@ def high_co2_episodes(spark: SparkSession, tables_dir: str, threshold: float = 1
     earlier day picks up its start from a small per-segment table, so no task ever holds
     a device's whole history.
     """
-    trend = device_trend(spark, tables_dir)
     high = F.coalesce(F.col("avg_window_co2_ppm") > F.lit(threshold), F.lit(False))
 
+    def flags(w):
+        return {"_high": high}
+
     def starts(w):
-        prev_high = F.coalesce(F.lag(high, 1).over(w), F.lit(False))
-        return {"_high": high, "_start": high & ~prev_high}
+        return {"_start": F.col("_high") & ~F.coalesce(F.lag("_high", 1).over(w), F.lit(False))}
 
-    flagged = series_windows(trend, ["device_id"], clean_series_order(), [starts],
-                             look_back=1, look_ahead=0, segment=F.col(SEGMENT))
+    # One segmented pass computes the trend and the run starts (one more row of look-back).
+    flagged = series_windows(clean_series(spark, tables_dir), ["device_id"], clean_series_order(),
+                             [*trend_stages(), flags, starts], look_back=4, look_ahead=2,
+                             segment=F.col(SEGMENT))
     runs = label_runs(flagged, ["device_id"], list(SERIES_ORDER), "_high", "_start",
                       out="start_ts")
     return (runs.groupBy("device_id", "start_ts")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from airpulse.functions import time as tf
 from airpulse.functions import values as vf
 from airpulse.functions.bands import air_quality_band, band_case_sql, band_rank
-from airpulse.operators.cleaning import valid_readings
+from airpulse.operators.cleaning import latest_resends, valid_readings
 from airpulse.operators.series import SEGMENT, range_windows, series_windows
 from airpulse.plans.common import (CLEAN_SQL, DISTINCT_SQL, SERIES_ORDER, VALID_ANY_CLOCK_SQL,
                                    VALID_SQL, clean_rows, clean_series, clean_series_order, distinct_rows,
                                    valid_clean_rows, with_day)
-from airpulse.sources.tables import devices, sites
+from airpulse.sources.tables import devices, readings, sites
 
 MINUTES_PER_READING = 5
 
@@ -61,15 +61,21 @@ def air_quality_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_24h_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest valid value and reading count of the same device over the preceding 24 hours."""
-    valid = valid_clean_rows(spark, tables_dir, require_clock=False)
+    raw = readings(spark, tables_dir).select("reading_id", "device_id", "ts", "co2_ppm", "received_at")
     span = tf.MICROS_PER_DAY
 
+    def clean_then_valid(spread):
+        # Copies of a reading share its segments, so de-duplicating within (device,
+        # segment) is exact and reuses the window's shuffle.
+        deduped = latest_resends(spread, partition_by=("device_id", SEGMENT))
+        return deduped.where(vf.in_range("co2_ppm"))
+
     def stage(w):
         return {"max_24h_co2_ppm": F.max("co2_ppm").over(w),
                 "readings_24h": F.count(F.lit(1)).over(w)}
 
-    out = range_windows(valid, ["device_id"], "ts", stage, span_micros=span,
-                        segment_micros=tf.MICROS_PER_DAY)
+    out = range_windows(raw, ["device_id"], "ts", stage, span_micros=span,
+                        segment_micros=tf.MICROS_PER_DAY, prepare=clean_then_valid)
     return out.select("reading_id", "device_id", "ts", "co2_ppm", "max_24h_co2_ppm", "readings_24h")
 
 

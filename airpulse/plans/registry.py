@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airpulse.functions import time as tf
 from airpulse.functions import values as vf
 from airpulse.operators.alerts import first_per_group
-from airpulse.operators.registry import (ATTRIBUTES, DELETE, UPSERT, current_devices, initial_state,
+from airpulse.operators.registry import (ATTRIBUTES, UPSERT, current_devices, initial_state,
                                          last_known, merge_changes, normalise_changes,
                                          registry_history)
 from airpulse.operators.series import SEGMENT

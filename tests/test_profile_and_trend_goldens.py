@@ -226,3 +226,38 @@ def test_preview_is_ordered_and_bounded(spark):
 def test_assert_frame_helpers_available(spark):
     df = literal_table(spark, [(1, 2.0)], "a int, b double")
     assertDataFrameEqual(df, literal_table(spark, [(1, 2.0)], "a int, b double"))
+
+
+# Each device's series before jitter; with randn seeded by the device id on one
+# partition it becomes the co2_ppm column of TREND.
+BASE = [400.509717593963, 600.76282837649, 990.165608987576, 1200.72211550427, 1500.04597101324,
+        1500.297109300096, 1200.33939452365, 990.57160584409, 600.13828771209, 400.24487593498]
+
+
+@pytest.mark.parametrize("device", [1, 2])
+def test_per_device_jitter_reproduces_series(spark, device):
+    base = literal_table(spark, list(zip(range(1, 11), BASE)), "interval int, co2_ppm double").coalesce(1)
+    out = P.tag_device(P.replace_with_noise(base, seed=device), device)
+    got = [r.co2_ppm for r in out.orderBy("interval").collect()]
+    want = [v for d, _, v, _, _ in TREND if d == device]
+    assert all(close(g, w) for g, w in zip(got, want))
+
+
+def test_lag_delta_arithmetic_and_filter(spark):
+    from airpulse.operators.alerts import filter_equals, rising_above_threshold
+    from airpulse.operators.trend import previous_reading, reading_delta
+    df = trend_input(spark).where("device = 1")
+    out = (df.transform(previous_reading, keys=["device"], order=["interval"])
+             .transform(reading_delta, keys=["device"], order=["interval"])
+             .transform(P.column_arithmetic, {"x10": F.col("interval") * 10, "p5": F.col("interval") + 5}))
+    rows = out.orderBy("interval").collect()
+    assert rows[0].prev_co2_ppm is None and rows[0].delta is None
+    assert close(rows[1].delta, rows[1].co2_ppm - rows[0].co2_ppm) and rows[1].x10 == 20 and rows[1].p5 == 7
+    assert filter_equals(out, "interval", 3).count() == 1 and "interval" not in filter_equals(out, "interval", 3).columns
+    trend = out.withColumns({"avg_window_co2_ppm": F.col("co2_ppm"), "avg_slope": F.col("delta")})
+    assert {r.interval for r in rising_above_threshold(trend, 1000.0).collect()} == {4, 5}
+    assert P.row_count(df).first().rows == 10
+    assert P.column_mean(df).first().interval_mean == 5.5
+    assert close(P.column_stddev(df).first().interval_stddev, 3.0276503540974917)
+    stats = P.column_stats(df)
+    assert P.attach_global_stats(df, stats).count() == 10

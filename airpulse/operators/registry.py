@@ -46,22 +46,28 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     Per device only changes after its current position count. The last of them wins:
     an upsert sets the five attributes (nulls included) and keeps serial and
     installation time only if the device existed throughout; a delete leaves a
-    tombstone that remembers the position.
+    tombstone that remembers the position. A delete that arrives after a newer upsert
+    was already applied does not remove the device, but it still means the device was
+    recreated, so serial and installation time are cleared, as in a merge in time order.
     """
     positions = state.select("device_id", "applied_at", "applied_id")
-    fresh = changes.join(positions, "device_id", "left").where(
+    dated = changes.join(positions, "device_id", "left").withColumn(
+        "_fresh",
         F.col("applied_at").isNull()
         | (F.col("changed_at") > F.col("applied_at"))
         | ((F.col("changed_at") == F.col("applied_at")) & (F.col("change_id") > F.col("applied_id"))))
-    last = fresh.groupBy("device_id").agg(
-        F.max_by(F.struct("op", "changed_at", "change_id", *ATTRIBUTES),
-                 _position("changed_at", "change_id")).alias("_last"),
-        F.max((F.col("op") == DELETE).cast("int")).alias("_had_delete"))
+    is_del = (F.col("op") == DELETE).cast("int")
+    last = dated.groupBy("device_id").agg(
+        F.max_by(F.when(F.col("_fresh"), F.struct("op", "changed_at", "change_id", *ATTRIBUTES)),
+                 F.when(F.col("_fresh"), _position("changed_at", "change_id"))).alias("_last"),
+        F.max(F.when(F.col("_fresh"), is_del)).alias("_had_delete"),
+        F.max(F.when(~F.col("_fresh"), is_del)).alias("_stale_delete"))
     joined = state.join(last, "device_id", "full_outer")
     changed = F.col("_last").isNotNull()
     is_delete = changed & (F.col("_last.op") == DELETE)
-    survived = (F.col("deleted").isNotNull() & ~F.col("deleted")
-                & (F.coalesce(F.col("_had_delete"), F.lit(0)) == 0))
+    no_delete = ((F.coalesce(F.col("_had_delete"), F.lit(0)) == 0)
+                 & (F.coalesce(F.col("_stale_delete"), F.lit(0)) == 0))
+    survived = F.col("deleted").isNotNull() & ~F.col("deleted") & no_delete
 
     def pick(name: str) -> Column:
         return (F.when(~changed, F.col(name))
@@ -69,7 +75,8 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
                 .otherwise(F.col(f"_last.{name}"))).alias(name)
 
     def kept(name: str) -> Column:
-        return (F.when(~changed, F.col(name))
+        return (F.when(~changed & (F.coalesce(F.col("_stale_delete"), F.lit(0)) == 0), F.col(name))
+                .when(~changed, F.lit(None))
                 .when(~is_delete & survived, F.col(name))
                 .otherwise(F.lit(None))).alias(name)
 

@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(device)`` puts a device's whole history in one task. One
 shared factory-default id can hold a tenth of all readings, so that task would carry a
-tenth of the table. Instead the series is cut into segments (by default one per device
-and UTC day):
+tenth of the table. Instead the series is cut into time segments (one UTC day, or
+shorter for a device with too many rows per day, see ``with_adaptive_segment``):
 
 1. Every row's frame is computed inside its segment. Rows far enough from the segment's
    edges (more than ``look_back`` rows after its start and ``look_ahead`` before its end)
@@ -15,6 +15,8 @@ and UTC day):
 3. The two disjoint parts are unioned.
 
 The big table is shuffled once, by (device, segment); the edge table is tiny.
+Time-framed windows (``range_windows``) instead copy each row into the later segments
+that can still see it.
 """
 
 from __future__ import annotations

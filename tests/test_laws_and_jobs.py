@@ -289,3 +289,28 @@ def test_ventilation_and_baseline_run_on_tables(spark, sf0001):
     assert len(v) > 0 and (v["readings"] >= 6).all() and (v["start_co2_ppm"] >= 800).all()
     b = outdoor_baseline(spark, sf0001).toPandas()
     assert len(b) > 0 and (b["outdoor_ppm"] > 0).all()
+
+
+def test_registry_merge_in_any_arrival_order_equals_time_order(spark):
+    from airpulse.operators.registry import current_devices, initial_state, merge_changes, normalise_changes
+    # Made-up registry: device 1 is deleted and recreated; device 2 only changes site;
+    # device 3 is created by the feed.
+    t = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    devices = literal_table(spark, [(1, "AQ-1", 10, "M", None, "1.0", t, 1.0), (2, "AQ-2", 10, "M", None, "1.0", t, None)],
+                            "device_id long, serial string, site_id long, model_code string, room string, "
+                            "firmware string, installed_at timestamp, calibration_offset_ppm double")
+    schema = ("change_id long, device_id long, changed_at timestamp, op string, site_id long, "
+              "model_code string, room string, firmware string, calibration_offset_ppm double")
+    rows = [(1, 1, t + dt.timedelta(hours=2), "UPSERT", 11, "M", "r", "2.0", 2.0),
+            (2, 1, t + dt.timedelta(hours=1), " delete", None, None, None, None, None),
+            (3, 2, t + dt.timedelta(hours=1), "update", 12, "M", None, "1.0", None),
+            (4, 3, t + dt.timedelta(hours=3), "upsert", 13, None, None, "3.0", None)]
+    snapshot = initial_state(devices)
+    batch = current_devices(merge_changes(snapshot, normalise_changes(literal_table(spark, rows, schema))))
+    state = snapshot
+    for row in rows:  # one change per micro-batch, in arrival (change_id) order
+        state = merge_changes(state, normalise_changes(literal_table(spark, [row], schema)))
+    streamed = current_devices(state)
+    assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
+    got = {r.device_id: r for r in batch.collect()}
+    assert got[1].serial is None and got[1].site_id == 11 and got[2].serial == "AQ-2" and got[3].serial is None

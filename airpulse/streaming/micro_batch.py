@@ -153,6 +153,16 @@ class IngestWriter:
         commits.commit(batch_id)
 
 
+def dedup_arrivals(readings: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Drop redelivered readings across micro-batches.
+
+    A redelivery repeats the whole row, arrival time included, and the stream arrives in
+    arrival-time order, so a watermark on ``received_at`` keeps only an hour of ids as
+    state and never drops a first delivery.
+    """
+    return readings.withWatermark("received_at", window).dropDuplicatesWithinWatermark(["reading_id"])
+
+
 def dedup_messages(messages: DataFrame, window: str = "24 hours") -> DataFrame:
     """Drop a message_id seen before within ``window`` of arrival time."""
     return messages.withWatermark("received_at", window).dropDuplicatesWithinWatermark(["message_id"])

@@ -161,3 +161,48 @@ def with_adaptive_segment(df: DataFrame, keys: Sequence[str], ts: str = "ts",
     bucket = F.lit(tf.MICROS_PER_DAY) / F.coalesce(F.col("_splits"), F.lit(1))
     return (out.withColumn(SEGMENT, F.floor(tf.epoch_micros(ts) / bucket).cast("long"))
                .drop("_splits"))
+
+
+def rolling_max_count(df: DataFrame, keys: Sequence[str], ts: str, value: str, span_micros: int,
+                      block_micros: int, prepare: Callable[[DataFrame], DataFrame] | None = None,
+                      max_name: str = "rolling_max", count_name: str = "rolling_count") -> DataFrame:
+    """Max and count of ``value`` over ``(ts - span, ts]`` per series, in linear time.
+
+    A sliding RANGE frame re-evaluates ``max`` as rows leave it, costing the frame size
+    per row. Here the frame is split at block boundaries (``span`` must be a multiple of
+    ``block``): rows of the current block up to ``ts`` (running aggregate), the whole
+    blocks in between (a window over one row per block), and the tail of the block one
+    span back, whose rows are copied forward by one span into the current block and
+    aggregated from the end (reverse running aggregate). Readings and copies share one
+    (series, block) partitioning; ``prepare`` may filter both (for example de-duplicate
+    within ``keys`` + ``SEGMENT`` + ``_copy``) without another shuffle.
+    """
+    if span_micros % block_micros:
+        raise ValueError("span must be a whole number of blocks")
+    k = span_micros // block_micros
+    us = F.unix_micros(F.col(ts))
+    base = df.withColumn("_us", us)
+    own = base.withColumns({"_t": F.col("_us"), "_copy": F.lit(False)})
+    copy = base.withColumns({"_t": F.col("_us") + F.lit(span_micros), "_copy": F.lit(True)})
+    spread = own.unionByName(copy).withColumn(SEGMENT, F.floor(F.col("_t") / F.lit(block_micros)))
+    if prepare is not None:
+        spread = prepare(spread)
+    part = Window.partitionBy(*keys, SEGMENT).orderBy("_t")
+    upto = part.rangeBetween(Window.unboundedPreceding, 0)
+    after = part.rangeBetween(1, Window.unboundedFollowing)
+    v_own = F.when(~F.col("_copy"), F.col(value))
+    v_copy = F.when(F.col("_copy"), F.col(value))
+    rows = spread.withColumns({
+        "_a_max": F.max(v_own).over(upto), "_a_n": F.count(v_own).over(upto),
+        "_c_max": F.max(v_copy).over(after), "_c_n": F.count(v_copy).over(after)})
+    blocks = (spread.where(~F.col("_copy")).groupBy(*keys, SEGMENT)
+              .agg(F.max(value).alias("_bmax"), F.count(F.lit(1)).alias("_bn")))
+    between = Window.partitionBy(*keys).orderBy(SEGMENT).rangeBetween(-(k - 1), -1)
+    blocks = blocks.select(*keys, SEGMENT, F.max("_bmax").over(between).alias("_b_max"),
+                           F.sum("_bn").over(between).alias("_b_n"))
+    out = rows.where(~F.col("_copy")).join(blocks, [*keys, SEGMENT], "left")
+    cols = [c for c in df.columns]
+    return out.select(
+        *cols,
+        F.greatest("_a_max", "_b_max", "_c_max").alias(max_name),
+        (F.col("_a_n") + F.coalesce(F.col("_b_n"), F.lit(0)) + F.col("_c_n")).alias(count_name))

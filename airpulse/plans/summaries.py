@@ -16,7 +16,7 @@ from airpulse.functions import time as tf
 from airpulse.functions import values as vf
 from airpulse.functions.bands import air_quality_band, band_case_sql, band_rank
 from airpulse.operators.cleaning import latest_resends, valid_readings
-from airpulse.operators.series import SEGMENT, range_windows, series_windows
+from airpulse.operators.series import SEGMENT, rolling_max_count, series_windows
 from airpulse.plans.common import (CLEAN_SQL, DISTINCT_SQL, SERIES_ORDER, VALID_ANY_CLOCK_SQL,
                                    VALID_SQL, clean_rows, clean_series, clean_series_order, distinct_rows,
                                    valid_clean_rows, with_day)
@@ -60,22 +60,22 @@ def air_quality_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_24h_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Highest valid value and reading count of the same device over the preceding 24 hours."""
+    """Highest valid value and reading count of the same device over the preceding 24 hours.
+
+    Computed in linear time from hourly blocks (``operators.series.rolling_max_count``);
+    each task holds one device-hour.
+    """
     raw = readings(spark, tables_dir).select("reading_id", "device_id", "ts", "co2_ppm", "received_at")
-    span = tf.MICROS_PER_DAY
 
     def clean_then_valid(spread):
-        # Copies of a reading share its segments, so de-duplicating within (device,
-        # segment) is exact and reuses the window's shuffle.
-        deduped = latest_resends(spread, partition_by=("device_id", SEGMENT))
+        # A reading, its re-sends and their copies share (device, block, copy), so
+        # de-duplicating there is exact and reuses the window's shuffle.
+        deduped = latest_resends(spread, partition_by=("device_id", SEGMENT, "_copy"))
         return deduped.where(vf.in_range("co2_ppm"))
 
-    def stage(w):
-        return {"max_24h_co2_ppm": F.max("co2_ppm").over(w),
-                "readings_24h": F.count(F.lit(1)).over(w)}
-
-    out = range_windows(raw, ["device_id"], "ts", stage, span_micros=span,
-                        segment_micros=tf.MICROS_PER_DAY, prepare=clean_then_valid)
+    out = rolling_max_count(raw, ["device_id"], "ts", "co2_ppm", span_micros=tf.MICROS_PER_DAY,
+                            block_micros=tf.MICROS_PER_HOUR, prepare=clean_then_valid,
+                            max_name="max_24h_co2_ppm", count_name="readings_24h")
     return out.select("reading_id", "device_id", "ts", "co2_ppm", "max_24h_co2_ppm", "readings_24h")
 
 

@@ -314,3 +314,20 @@ def test_registry_merge_in_any_arrival_order_equals_time_order(spark):
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
     got = {r.device_id: r for r in batch.collect()}
     assert got[1].serial is None and got[1].site_id == 11 and got[2].serial == "AQ-2" and got[3].serial is None
+
+
+def test_rolling_max_count_equals_sliding_range_frame(spark):
+    from airpulse.operators.series import rolling_max_count
+    rng = np.random.default_rng(11)
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(int(d), t0 + dt.timedelta(seconds=int(s)), float(v))
+            for d, s, v in zip(rng.integers(0, 3, 600), rng.integers(0, 3 * 86400, 600),
+                               rng.uniform(300, 3000, 600))]
+    df = literal_table(spark, rows, "device int, ts timestamp, v double").dropDuplicates(["device", "ts"])
+    day, hour = 86_400_000_000, 3_600_000_000
+    got = rolling_max_count(df, ["device"], "ts", "v", day, hour, max_name="mx", count_name="n").toPandas()
+    w = Window.partitionBy("device").orderBy(F.unix_micros("ts")).rangeBetween(-(day - 1), 0)
+    exp = df.withColumns({"mx": F.max("v").over(w), "n": F.count(F.lit(1)).over(w)}).toPandas()
+    m = got.merge(exp, on=["device", "ts"], suffixes=("_g", "_e"))
+    assert len(m) == len(exp) == len(got)
+    assert (m["mx_g"] == m["mx_e"]).all() and (m["n_g"] == m["n_e"]).all()

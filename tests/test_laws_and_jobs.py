@@ -331,3 +331,25 @@ def test_rolling_max_count_equals_sliding_range_frame(spark):
     m = got.merge(exp, on=["device", "ts"], suffixes=("_g", "_e"))
     assert len(m) == len(exp) == len(got)
     assert (m["mx_g"] == m["mx_e"]).all() and (m["n_g"] == m["n_e"]).all()
+
+
+def test_outdoor_baseline_against_local_time_brute_force(spark, sf0001):
+    from airpulse.plans.common import valid_clean_rows
+    from airpulse.plans.ventilation import outdoor_baseline
+    got = outdoor_baseline(spark, sf0001).toPandas()
+    rows = (valid_clean_rows(spark, sf0001).select("device_id", F.unix_micros("ts").alias("us"), "co2_ppm")
+            .join(spark.read.parquet(f"{sf0001}/devices.parquet").select("device_id", "site_id"), "device_id")
+            .join(spark.read.parquet(f"{sf0001}/sites.parquet").select("site_id", "timezone"), "site_id")
+            .toPandas())
+    local = [pd.Timestamp(u, unit="us", tz="UTC").tz_convert(z) for u, z in zip(rows["us"], rows["timezone"])]
+    rows["hour"] = [t.hour for t in local]
+    rows["night"] = [t.date() for t in local]
+    night = rows[(rows["hour"] >= 1) & (rows["hour"] < 5)]
+    exact = night.groupby(["site_id", "night"])["co2_ppm"].apply(lambda v: sorted(v)).reset_index()
+    m = got.merge(exact, on=["site_id", "night"])
+    assert len(m) == len(got) == len(exact) > 0
+    for r in m.itertuples():
+        v, n = r.co2_ppm, len(r.co2_ppm)
+        assert r.readings == n
+        lo, hi = v[max(0, math.floor(0.04 * n) - 1)], v[min(n - 1, math.ceil(0.06 * n))]
+        assert lo <= r.outdoor_ppm <= hi

@@ -353,3 +353,35 @@ def test_outdoor_baseline_against_local_time_brute_force(spark, sf0001):
         assert r.readings == n
         lo, hi = v[max(0, math.floor(0.04 * n) - 1)], v[min(n - 1, math.ceil(0.06 * n))]
         assert lo <= r.outdoor_ppm <= hi
+
+
+def test_ventilation_decay_against_brute_force(spark, sf0001):
+    from airpulse.plans.common import valid_clean_rows
+    from airpulse.plans.ventilation import ventilation_decay
+    got = ventilation_decay(spark, sf0001).toPandas()
+    rows = (valid_clean_rows(spark, sf0001).select("device_id", F.unix_micros("ts").alias("us"),
+                                                  "reading_id", "co2_ppm").toPandas())
+    expected = []
+    for dev, g in rows.sort_values(["device_id", "us", "reading_id"]).groupby("device_id"):
+        us, v = g["us"].to_numpy(), g["co2_ppm"].to_numpy()
+        member = np.zeros(len(g), dtype=bool)
+        member[1:] = (v[1:] < v[:-1]) & ((us[1:] - us[:-1]) <= 15 * 60_000_000) & (v[1:] - 420 > 50)
+        i = 0
+        while i < len(g):
+            if not member[i]:
+                i += 1
+                continue
+            j = i
+            while j + 1 < len(g) and member[j + 1]:
+                j += 1
+            h, y = us[i:j + 1] / 3.6e9, np.log(v[i:j + 1] - 420)
+            if j - i + 1 >= 6 and v[i:j + 1].max() >= 800 and h.var() > 0:
+                slope = ((h - h.mean()) * (y - y.mean())).mean() / h.var()
+                expected.append((dev, us[i], j - i + 1, -slope))
+            i = j + 1
+    assert len(got) == len(expected) > 0
+    got_us = got.assign(us=got["start_ts"].astype("datetime64[us]").astype("int64"))
+    m = got_us.merge(pd.DataFrame(expected, columns=["device_id", "us", "n", "ach"]), on=["device_id", "us"])
+    assert len(m) == len(expected)
+    assert (m["readings"] == m["n"]).all()
+    assert np.allclose(m["air_changes_per_hour"], m["ach"], rtol=1e-9, atol=1e-9)

@@ -125,7 +125,9 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS
             .select("d.source", "d.size", F.col("turn").alias("last")))
     rules = (plan.alias("p").join(cuts.alias("k"), pair("p", "k"), "left")
              .select(F.col("p.source").alias("_source"), F.col("p.size").alias("_size"),
-                     "source_size", "target", "repeats", "last"))
+                     "source_size", "target", "repeats", "last")
+             # Dealt anew, so that adaptive execution may split a very common length below.
+             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     times = F.col("repeats") + F.coalesce((turn <= F.col("last")).cast("int"), F.lit(0))
     return (docs.withColumn("size", size)
             .join(rules, F.col(source).eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))

@@ -32,7 +32,7 @@ WORD_PATTERN = f" ?[^{SPACE[1:]}+|{SPACE}+(?![^{SPACE[1:]})|{SPACE}+"
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 START = -1  # stands for the token before the first
 # Entries a worker remembers at most; beyond that its caches start afresh.
-WORDS_REMEMBERED = 600_000
+WORDS_REMEMBERED = 500_000
 PAIRS_REMEMBERED = 500_000
 
 
@@ -67,13 +67,13 @@ class PrefixEncoder:
         self._known: dict[str, tuple[int, ...]] = {}
         self._pairs: dict[int, bool] = {}
         self._table: tuple[bytes, list[int]] = (b"", [])
-        # Tokens by their bytes from the last to the first; None holds the token itself.
-        self._endings: dict = {}
+        # Tokens by their bytes from the last to the first: byte -> (token or None, longer ones).
+        self._endings: dict[int, list] = {}
         for token, rank in ranks.items():
-            node = self._endings
+            entry = [None, self._endings]
             for byte in reversed(token):
-                node = node.setdefault(byte, {})
-            node[None] = rank
+                entry = entry[1].setdefault(byte, [None, {}])
+            entry[0] = rank
 
     def _merged(self, data: bytes) -> list[bytes]:
         """Merge the pair of lowest rank, leftmost first, until no pair is a token."""
@@ -103,8 +103,8 @@ class PrefixEncoder:
         last, pairs = list(last or ()), self._pairs
         for end in range(len(last), len(data)):
             node, start = self._endings, end
-            while start >= 0 and (node := node.get(data[start])) is not None:
-                token = node.get(None)
+            while start >= 0 and (entry := node.get(data[start])) is not None:
+                token, node = entry
                 if token is not None:
                     before = last[start - 1] if start else START
                     valid = pairs.get(before << 32 | token)
@@ -141,7 +141,12 @@ class PrefixEncoder:
         if len(known) >= WORDS_REMEMBERED:
             known.clear()
         for word in sorted(set(chain.from_iterable(words)).difference(known)):
-            known[word] = tuple(chain.from_iterable(map(self.encode_piece, self._split.findall(word))))
+            pieces = self._split.findall(word)
+            for piece in pieces:
+                if piece not in known:
+                    known[piece] = self.encode_piece(piece)
+            if len(pieces) > 1:
+                known[word] = tuple(chain.from_iterable(map(known.__getitem__, pieces)))
         return [list(chain.from_iterable(map(known.__getitem__, w))) for w in words]
 
     def encode(self, text: str) -> list[int]:

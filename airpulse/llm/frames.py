@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Rows of a batch that are Python objects at one time.
+ROWS_TOGETHER = 1_000
+
 # Per task: builds a function from a batch's texts (None for null) to its new columns.
 TextFunction = Callable[[list], list[pa.Array]]
 
@@ -44,8 +47,9 @@ def add_text_columns(docs: DataFrame, text: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = build()
         for batch in batches:
-            if batch.num_rows:
-                new = compute(batch.column(batch.schema.get_field_index(text)).to_pylist())
-                yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=schema.names)
+            for at in range(0, batch.num_rows, ROWS_TOGETHER):
+                part = batch.slice(at, ROWS_TOGETHER)
+                new = compute(part.column(part.schema.get_field_index(text)).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
 
     return kept.mapInArrow(run, schema)

@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already has.
 
-Every window of ``window`` words gets a Rabin-Karp hash. Windows are dealt by hash, the
-first document of each is found, and windows that start in a later document too become
-removal intervals there, merged where they overlap.
+Every window of ``window`` words gets a Rabin-Karp hash. Windows are dealt to buckets by
+their content, the first document of each is found, and windows that start in a later
+document too become removal intervals there, merged where they overlap.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from airpulse.llm.frames import documents, without
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 WORDS_REMEMBERED = 300_000
+# The lowest hash among a window's runs of this many words decides its bucket. Windows
+# beside each other mostly share it, so a passage's windows stay together.
+ANCHOR_WORDS = 8
 # Windows that a task gathers before it sends them on: about 100 MB while sorted.
 WINDOWS_TOGETHER = 2_000_000
 
@@ -40,16 +43,31 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def window_hashes(words: list[bytes], window: int, known: dict | None = None) -> np.ndarray:
-    """Rabin-Karp hash, modulo 2^64, of each run of ``window`` words."""
-    n = len(words) - window + 1
+def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
+    """Rabin-Karp hash, modulo 2^64, of each run of ``window`` word hashes."""
+    n = len(values) - window + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    known = _WordHashes() if known is None else known
-    values = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(BASE, len(words) - 1))])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(BASE, len(values) - 1))])
     hashes = (sums[window:] - sums[:-window]) * _powers(BASE_INVERSE, n - 1)
-    return hashes ^ (hashes >> np.uint64(32))  # the low bits choose the bucket
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Lowest of each ``width`` neighbours, by doubling the width covered."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def window_keys(words: list[bytes], window: int, known: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of words its hash and the anchor that decides its bucket."""
+    values = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes, short = rolling_hashes(values, window), min(ANCHOR_WORDS, window)
+    return hashes, _sliding_minimum(rolling_hashes(values, short), window - short + 1)[:len(hashes)]
 
 
 def _pack(docs: np.ndarray, starts: np.ndarray) -> bytes:
@@ -89,19 +107,19 @@ def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
-def _blocks(found: list, buckets: int) -> Iterator[tuple]:
+def _blocks(found: list) -> Iterator[tuple]:
     """One row per bucket: hashes of windows still open, and places settled already.
 
     A window of which these documents hold an earlier copy is settled here. So a passage
     that a third of all documents share is sent once from each group of documents.
     """
     found.sort(key=lambda x: x[0])
-    docs = np.repeat([d for d, _ in found], [len(h) for _, h in found]).astype(np.int64)
-    starts = np.concatenate([np.arange(len(h)) for _, h in found])
-    hashes = np.concatenate([h for _, h in found])
+    docs = np.repeat([d for d, _, _ in found], [len(h) for _, h, _ in found]).astype(np.int64)
+    starts = np.concatenate([np.arange(len(h)) for _, h, _ in found])
+    hashes = np.concatenate([h for _, h, _ in found])
+    bucket = np.concatenate([b for _, _, b in found])
     found.clear()
     settled = _later(hashes, docs)
-    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         is_open, done = part[~settled[part]], part[settled[part]]
@@ -129,15 +147,16 @@ def repeated_starts(docs: DataFrame, text: str, doc_id: str, window: int) -> Dat
         known, found, waiting = _WordHashes(), [], 0
         for batch in batches:
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = window_hashes((value.as_py() or "").encode().split(), window, known)
-                if len(hashes):
-                    found.append((key, hashes))
+                words = (value.as_py() or "").encode().split()
+                if len(words) >= window:
+                    hashes, anchors = window_keys(words, window, known)
+                    found.append((key, hashes, (anchors % np.uint64(buckets)).astype(np.int32)))
                     waiting += len(hashes)
                 if waiting >= WINDOWS_TOGETHER:
-                    yield from _batches(_blocks(found, buckets), sent)
+                    yield from _batches(_blocks(found), sent)
                     waiting = 0
         if found:
-            yield from _batches(_blocks(found, buckets), sent)
+            yield from _batches(_blocks(found), sent)
 
     def settle(table: pa.Table) -> pa.Table:
         rows = [c.to_pylist() for c in (table["hashes"], table["open"], table["settled"])]

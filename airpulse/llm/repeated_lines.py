@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpulse.llm.frames import documents, without
+from airpulse.session import checkpoint_root
 
 # A chunk has this many lines on average; a power of two.
 MEAN_LINES = 4
@@ -55,6 +56,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     Rows that repeat an id and its text are treated alike; a null id comes first. Input
     columns with the names of new columns are replaced.
     """
+    checkpoint_root(docs.sparkSession)
     docs = without(docs, "n_lines", "n_removed", "kept_text")
     whole = F.coalesce(F.col(text), F.lit(""))
     key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text"))
@@ -64,8 +66,10 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
                       F.col("chunk.text").alias("content")))
     # Counting by hash leaves few chunks; only their texts are compared.
     again = (chunks.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-             .where("first < last").select("hash", "first"))
-    repeated = chunks.join(again, "hash")
+             .where("first < last").select("hash", "first")
+             # Dealt anew, so that adaptive execution may split a very common chunk below.
+             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    repeated = chunks.join(again, "hash").checkpoint()
     originals = repeated.where("place = first").select("hash", F.col("content").alias("original")).distinct()
     gone = (repeated.where("place > first").join(originals, "hash").where("content = original")
             .groupBy("place.id").agg(F.collect_set("place.no").alias("gone")))

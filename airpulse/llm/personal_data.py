@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpulse.llm.frames import documents, without
+from airpulse.session import checkpoint_root
 
 # A match starts where the last one ended or where the run of its characters starts; this
 # and possessive repeats keep the search linear in long runs, and change no match.
@@ -121,12 +122,13 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     index into ``KINDS``. Null texts count as empty. Rows that repeat an id get the terms
     of each other only if their texts agree. Input columns with these names are replaced.
     """
+    checkpoint_root(docs.sparkSession)
     docs = without(docs, "entities", "spans")
     whole = F.coalesce(F.col(text), F.lit(""))
     key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text"))
     texts = docs.select(key.alias("id"), whole.alias("text"))
     found = texts.withColumn("spans", entity_spans(F.col("text"))).where(F.size("spans") > 0)
-    beside = _neighbours(found)
+    beside = _neighbours(found).checkpoint()
     terms = (beside.join(revealing_terms(beside, texts), ["entity", "term"])
              .groupBy("id").agg(F.collect_set(F.struct(
                  "start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("term").alias("value"))).alias("terms")))

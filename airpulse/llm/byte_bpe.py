@@ -209,7 +209,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, text: str =
         encoder = _encoder(str(ranks_path), ranks.value)
 
         def compute(texts):
-            ids = [np.array(i, np.int32) for i in encoder.encode_all([t or "" for t in texts])]
+            ids = [np.array(i, np.int32) for i in encoder.encode_all([t or "" for t in texts.to_pylist()])]
             offsets = pa.array([0, *accumulate(map(len, ids))], pa.int32())
             return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))]
         return compute
@@ -223,8 +223,13 @@ def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataF
 
     def build():
         tokens = {rank: token for token, rank in ranks.value.items()}
-        return lambda rows: [pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in rows],
-                                      pa.binary())]
+
+        def compute(rows):
+            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+            ids = rows.flatten().to_numpy()
+            return [pa.array([b"".join(map(tokens.__getitem__, ids[a:b].tolist()))
+                              for a, b in zip([0, *ends], ends)], pa.binary())]
+        return compute
 
     return add_text_columns(encoded, "token_ids", [T.StructField("decoded", T.BinaryType())], build)
 

@@ -16,8 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows of a batch that are Python objects at one time.
 ROWS_TOGETHER = 1_000
 
-# Per task: builds a function from a batch's texts (None for null) to its new columns.
-TextFunction = Callable[[list], list[pa.Array]]
+# Makes the new columns of a batch from its texts.
+TextFunction = Callable[[pa.Array], list[pa.Array]]
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -49,7 +49,7 @@ def add_text_columns(docs: DataFrame, text: str, fields: list[T.StructField],
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_TOGETHER):
                 part = batch.slice(at, ROWS_TOGETHER)
-                new = compute(part.column(part.schema.get_field_index(text)).to_pylist())
+                new = compute(part.column(part.schema.get_field_index(text)))
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
 
     return kept.mapInArrow(run, schema)

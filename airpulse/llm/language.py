@@ -79,7 +79,7 @@ def add_language(docs: DataFrame, samples: dict[str, bytes], min_margin: float =
         model = LanguageModel(shared.value)
 
         def compute(texts):
-            langs, margins = zip(*map(model.predict, texts))
+            langs, margins = zip(*map(model.predict, texts.to_pylist()))
             return [pa.array(langs, pa.string()), pa.array(margins, pa.float64()),
                     pa.array([lang == UNKNOWN or m < min_margin for lang, m in zip(langs, margins)])]
         return compute

@@ -22,14 +22,15 @@ EXACT_BUDGET = 20_000
 
 
 def fit_budget(sizes: list[int], counts: list[int], budget: int) -> list[int]:
-    """How many documents of each size to take so that their words come closest below ``budget``.
+    """How many documents of each size to take so that their words come close to ``budget``.
 
     An even share of every length comes first, then the longest that still fit, until
     ``EXACT_BUDGET`` words or fewer are left for the dynamic programme.
     """
     total = sum(s * c for s, c in zip(sizes, counts))
     budget = min(budget, total)
-    taken = [c * budget // total if total else 0 for c in counts]
+    evenly = max(0, budget - EXACT_BUDGET)
+    taken = [c * evenly // total if total else 0 for c in counts]
     left = budget - sum(s * t for s, t in zip(sizes, taken))
     order = sorted((i for i, s in enumerate(sizes) if s), key=lambda i: -sizes[i])
     for i in order:
@@ -48,10 +49,15 @@ def fit_budget(sizes: list[int], counts: list[int], budget: int) -> list[int]:
             reached |= reached << (share * sizes[i]) & mask
             spare, share = spare - share, 2 * share
     at = reached.bit_length() - 1
+    missing = left - at
     for i, share, before in reversed(steps):
         if not before >> at & 1:
             taken[i] += share
             at -= share * sizes[i]
+    # One document more, if that overshoots by less than is missing.
+    longer = [i for i in order if taken[i] < counts[i] and missing < sizes[i] < 2 * missing]
+    if longer:
+        taken[longer[-1]] += 1
     return taken
 
 

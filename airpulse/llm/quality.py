@@ -135,7 +135,7 @@ def add_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> Dat
         score = shared.value.scorer()
 
         def compute(texts):
-            scores = [score(t) for t in texts]
+            scores = [score(t) for t in texts.to_pylist()]
             return [pa.array(scores, pa.float64()), pa.array([int(s >= THRESHOLD) for s in scores], pa.int32())]
         return compute
 

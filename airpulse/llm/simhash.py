@@ -54,7 +54,7 @@ def add_fingerprints(docs: DataFrame, shingle: int = 4, text: str = "text") -> D
     fewer words than a shingle is one shingle; without words its fingerprint is zero.
     """
     def build():
-        return lambda texts: [pa.array([fingerprint(t, shingle) for t in texts], pa.int64())]
+        return lambda texts: [pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64())]
 
     return add_text_columns(docs, text, [T.StructField("fingerprint", T.LongType())], build)
 

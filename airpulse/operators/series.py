@@ -189,7 +189,8 @@ def rolling_max_count(df: DataFrame, keys: Sequence[str], ts: str, value: str, s
         spread = prepare(spread)
     part = Window.partitionBy(*keys, SEGMENT).orderBy("_t")
     upto = part.rangeBetween(Window.unboundedPreceding, 0)
-    after = part.rangeBetween(1, Window.unboundedFollowing)
+    # Latest first, so that the rows after one form a growing frame as well.
+    after = Window.partitionBy(*keys, SEGMENT).orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
     v_own = F.when(~F.col("_copy"), F.col(value))
     v_copy = F.when(F.col("_copy"), F.col(value))
     rows = spread.withColumns({

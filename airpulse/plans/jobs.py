@@ -11,6 +11,8 @@ session's checkpoint root and return the table it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from airpulse.operators.trend import add_trend
 from airpulse.plans.alerts import ALERT_COLUMNS
 from airpulse.plans.common import clean_series_order
 from airpulse.plans.ingest import parsed_messages
-from airpulse.plans.registry import RECIPIENT_KEY, notification_outbox
+from airpulse.plans.registry import (RECIPIENT_KEY, device_history_scd2, device_registry_merge,
+                                     notification_outbox)
 from airpulse.session import new_work_dir
 from airpulse.sources.messages import quarantined_messages, valid_messages
 from airpulse.sources.store import publish, read_if_exists, read_latest
@@ -114,20 +117,24 @@ def run_readings_upsert(spark: SparkSession, tables_dir: str, target_dir: str) -
     """Merge every arrival day (UTC date of received_at) in order; resumable and idempotent.
 
     The target is partitioned by the UTC day of ``ts``; each batch rewrites only the day
-    partitions its rows fall in. A log of merged arrival days lets a stopped run resume
-    after the last merged day; re-applying a day would leave the target unchanged.
+    partitions its rows fall in. A log holds how many rows of each arrival day were merged:
+    a stopped run resumes after the last merged day, and a day that has grown since is
+    merged again, which leaves the rows merged before unchanged.
     """
-    raw = readings(spark, tables_dir).withColumn("arrival_day", tf.utc_day("received_at"))
+    raw = readings(spark, tables_dir)
     log_dir = f"{target_dir}/_merged_days"
     data_dir = f"{target_dir}/data"
     done_log = read_if_exists(spark, log_dir)
-    done = {r["arrival_day"] for r in done_log.collect()} if done_log is not None else set()
-    days = sorted(r["arrival_day"] for r in raw.select("arrival_day").distinct().collect())
+    done = set() if done_log is None else {(r["arrival_day"], r["arrived"]) for r in done_log.collect()}
+    days = (raw.where("received_at is not null").groupBy(tf.utc_day("received_at").alias("arrival_day"))
+            .agg(F.count("*").alias("arrived")).orderBy("arrival_day").collect())
     merged = []
-    for day in days:
-        if day in done:
+    for day, arrived in days:
+        if (day, arrived) in done:
             continue
-        batch = (raw.where(F.col("arrival_day") == F.lit(day)).drop("arrival_day")
+        midnight = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        batch = (raw.where((F.col("received_at") >= F.lit(midnight))
+                           & (F.col("received_at") < F.lit(midnight + dt.timedelta(days=1))))
                  .withColumn("day", tf.utc_day("ts")))
         current = read_if_exists(spark, data_dir)
         touched = None
@@ -140,7 +147,7 @@ def run_readings_upsert(spark: SparkSession, tables_dir: str, target_dir: str) -
         result = result.checkpoint(eager=True)
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("day").parquet(data_dir))
-        spark.createDataFrame([(day,)], "arrival_day date").write.mode("append").parquet(log_dir)
+        spark.createDataFrame([(day, arrived)], "arrival_day date, arrived long").write.mode("append").parquet(log_dir)
         merged.append(day.isoformat())
     return merged
 
@@ -161,6 +168,27 @@ def run_reading_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> di
             "quarantine": publish(quarantined_messages(parsed), f"{out_dir}/quarantine")}
 
 
+def written_reading_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest gateway messages into fresh tables and return the valid readings written."""
+    paths = run_reading_ingest(spark, tables_dir, new_work_dir(spark, "reading_ingest"))
+    return spark.read.parquet(paths["readings"])
+
+
+# ---------------------------------------------------------------- registry tables
+
+
+def written_device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the registry history table and return it."""
+    return spark.read.parquet(publish(device_history_scd2(spark, tables_dir),
+                                      new_work_dir(spark, "device_history")))
+
+
+def written_registry_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the device table with all changes merged into it and return it."""
+    return spark.read.parquet(publish(device_registry_merge(spark, tables_dir),
+                                      new_work_dir(spark, "device_registry")))
+
+
 # ---------------------------------------------------------------- notification outbox
 
 
@@ -184,6 +212,13 @@ def run_notification_outbox(spark: SparkSession, tables_dir: str, outbox_dir: st
     return append_outbox(notification_outbox(spark, tables_dir), outbox_dir)
 
 
+def written_notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the notifications of all days to a fresh outbox and return what it holds."""
+    outbox_dir = new_work_dir(spark, "notification_outbox")
+    due = notification_outbox(spark, tables_dir)
+    return spark.read.schema(due.schema).parquet(outbox_dir) if append_outbox(due, outbox_dir) else due
+
+
 # ---------------------------------------------------------------- SQL twins
 
 READING_DEDUP_SQL = """

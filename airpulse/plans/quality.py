@@ -90,7 +90,8 @@ def _device_fit(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     usable = distinct_rows(spark, tables_dir, "device_id", "ts", "co2_ppm").where(vf.has_value("co2_ppm"))
     stats = usable.groupBy("device_id").agg(
         F.avg("co2_ppm").alias("_mu"), F.stddev_samp("co2_ppm").alias("_sigma"))
-    return usable, stats
+    # Dealt anew, so that adaptive execution may split a very busy device in the join.
+    return usable, stats.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def zscore_anomalies(spark: SparkSession, tables_dir: str, limit: float = 4.0) -> DataFrame:
@@ -117,7 +118,7 @@ def reading_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def devices_never_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered devices with no reading at all."""
-    seen = readings(spark, tables_dir).select("device_id")
+    seen = readings(spark, tables_dir).select("device_id").distinct()
     return (devices(spark, tables_dir).join(seen, "device_id", "left_anti")
             .select("device_id", "serial", "site_id", "model_code", "installed_at"))
 

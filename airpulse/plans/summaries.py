@@ -139,12 +139,15 @@ def device_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_weighted_daily_mean(spark: SparkSession, tables_dir: str, cap_s: float = 900.0,
                              last_s: float = 300.0) -> DataFrame:
-    """Time-weighted daily mean: each reading holds until the next one, at most ``cap_s``."""
+    """Time-weighted daily mean: each reading holds until the next one, at most ``cap_s``.
+
+    A device's last reading has no next one and weighs ``last_s``.
+    """
     valid = valid_clean_rows(spark, tables_dir)
 
     def stage(w):
         gap = tf.seconds_between("ts", F.lead("ts", 1).over(w))
-        return {"_w": F.coalesce(F.least(gap, F.lit(cap_s)), F.lit(last_s))}
+        return {"_w": F.when(gap.isNull(), F.lit(last_s)).otherwise(F.least(gap, F.lit(cap_s)))}
 
     weighted = series_windows(valid, ["device_id"], list(SERIES_ORDER), [stage], 0, 1,
                               segment=tf.day_bucket("ts"))
@@ -392,10 +395,12 @@ WHERE co2_ppm IS NOT NULL AND NOT isnan(co2_ppm) AND co2_ppm > 0 AND co2_ppm <=
 GROUP BY 1, 2"""
 
 TIME_WEIGHTED_DAILY_MEAN_SQL = "WITH " + VALID_SQL + """,
-w AS (
-  SELECT device_id, ts, co2_ppm,
-         coalesce(least((epoch_us(lead(ts) OVER (PARTITION BY device_id ORDER BY ts, reading_id)) - epoch_us(ts)) / 1e6, 900), 300) AS w
+gaps AS (
+  SELECT *, (epoch_us(lead(ts) OVER (PARTITION BY device_id ORDER BY ts, reading_id)) - epoch_us(ts)) / 1e6 AS gap
   FROM valid
+),
+w AS (
+  SELECT device_id, ts, co2_ppm, CASE WHEN gap IS NULL THEN 300 ELSE least(gap, 900) END AS w FROM gaps
 )
 SELECT device_id, CAST(ts AS DATE) AS day, sum(w) AS covered_s, sum(w * co2_ppm) / sum(w) AS twa_co2_ppm
 FROM w GROUP BY 1, 2"""

@@ -154,7 +154,7 @@ def with_adaptive_segment(df: DataFrame, keys: Sequence[str], ts: str = "ts",
     """
     if target_rows is None:
         target_rows = int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
-    per_day = F.count(F.lit(1)) / F.approx_count_distinct(tf.day_bucket(ts))
+    per_day = F.count(F.lit(1)) / F.greatest(F.approx_count_distinct(tf.day_bucket(ts)), F.lit(1))
     splits = F.least(F.lit(MAX_SPLITS_PER_DAY), F.ceil(per_day * F.lit(burst_factor) / F.lit(float(target_rows))))
     hot = df.groupBy(*keys).agg(splits.cast("long").alias("_splits")).where(F.col("_splits") > 1)
     out = df.join(F.broadcast(hot), list(keys), "left")

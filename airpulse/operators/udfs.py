@@ -1,8 +1,7 @@
-"""Extension points for user functions, vectorised through Arrow.
+"""Extension point for user functions that work on whole pandas Series.
 
-Library operators use native expressions; these wrap a caller's own Python function
-as a pandas UDF, so it runs in Arrow batches. NULL inputs give NULL without calling
-the function.
+Library operators use native expressions. A caller's own model, written with pandas or
+numpy, runs here once per Arrow batch, never once per value.
 """
 
 from __future__ import annotations
@@ -14,19 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def udf_unary(fn: Callable, return_type: str = "long") -> Callable[[Column], Column]:
-    """Wrap a one-argument scalar function, e.g. ``udf_unary(lambda x: x * 2)``."""
+def series_function(fn: Callable[..., pd.Series], return_type: str = "double",
+                    **constants) -> Callable[[str | Column], Column]:
+    """Turn ``fn(values, **constants)`` into a function from column to column.
+
+    ``fn`` gets NULLs as missing values and returns a Series of the same length; its
+    missing values become NULL.
+    """
 
     @F.pandas_udf(return_type)
     def apply(values: pd.Series) -> pd.Series:
-        mask = values.notna()
-        out = pd.Series([None] * len(values), dtype="object")
-        out[mask] = [fn(v) for v in values[mask]]
-        return out
-
-    return lambda col: apply(F.col(col) if isinstance(col, str) else col)
-
+        return fn(values, **constants)
 
-def udf_parameterized(fn: Callable, *params, return_type: str = "double") -> Callable[[Column], Column]:
-    """Wrap ``fn(*params, x)`` with the constants bound in advance."""
-    return udf_unary(lambda x: fn(*params, x), return_type)
+    return apply

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from airpulse.functions import time as tf
 from airpulse.functions import values as vf
 from airpulse.operators.runs import label_runs
-from airpulse.operators.series import SEGMENT, series_windows
-from airpulse.plans.common import (CLEAN_SQL, DISTINCT_SQL, SERIES_ORDER, clean_series,
+from airpulse.operators.series import SEGMENT, series_windows, with_adaptive_segment
+from airpulse.operators.tables import except_rows
+from airpulse.plans.common import (CLEAN_SQL, DISTINCT_SQL, SERIES_ORDER, clean_rows, clean_series,
                                    clean_series_order, distinct_rows)
 from airpulse.sources.tables import device_models, devices, readings, sites
 
@@ -54,14 +55,13 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_minutes: float = 15.0) -> DataFrame:
     """Every stretch longer than ``min_gap_minutes`` between consecutive readings of a device."""
-    pairs = (readings(spark, tables_dir).select("device_id", "ts")
-             .where(tf.clock_valid("ts")).dropDuplicates(["device_id", "ts"]))
+    sent = readings(spark, tables_dir).select("device_id", "ts").where(tf.clock_valid("ts"))
+    pairs = with_adaptive_segment(sent, ["device_id"]).distinct()
 
     def stage(w):
         return {"gap_end": F.lead("ts", 1).over(w)}
 
-    nxt = series_windows(pairs, ["device_id"], [F.col("ts")], [stage], 0, 1,
-                         segment=tf.day_bucket("ts"))
+    nxt = series_windows(pairs, ["device_id"], [F.col("ts")], [stage], 0, 1, segment=F.col(SEGMENT))
     gaps = nxt.withColumn("gap_minutes", tf.minutes_between("ts", "gap_end"))
     return gaps.where(F.col("gap_minutes") > F.lit(min_gap_minutes)).select(
         "device_id", F.col("ts").alias("gap_start"), "gap_end", "gap_minutes")
@@ -131,6 +131,16 @@ def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def superseded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed readings that the clean series leaves out because a later re-send replaced them.
+
+    Each is listed once, however often it was delivered.
+    """
+    cols = ["reading_id", "device_id", "ts", "co2_ppm", "received_at"]
+    kept = clean_rows(spark, tables_dir, "co2_ppm", nan_as_null=False)
+    return except_rows(readings(spark, tables_dir).select(*cols), kept.select(*cols))
+
+
 def resend_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Superseded re-sends of a (device, timestamp), each with the winning reading.
 
@@ -221,6 +231,11 @@ SELECT c.device_id, rows, repeated_rows, resends, null_co2, nan_co2, sentinel_co
        null_interval, interval_mismatch, clock_reset, late, bad_status
 FROM counts c JOIN flags USING (device_id)"""
 
+SUPERSEDED_READINGS_SQL = "WITH " + CLEAN_SQL + """
+SELECT reading_id, device_id, ts, co2_ppm, received_at FROM co2_readings
+EXCEPT
+SELECT reading_id, device_id, ts, raw_co2_ppm, received_at FROM clean"""
+
 READING_GAPS_SQL = """
 WITH p AS (SELECT DISTINCT device_id, ts FROM co2_readings WHERE ts >= TIMESTAMPTZ '2020-01-01 00:00:00+00'),
 n AS (SELECT device_id, ts AS gap_start, lead(ts) OVER (PARTITION BY device_id ORDER BY ts) AS gap_end FROM p)

@@ -14,7 +14,7 @@ from airpulse.operators.alerts import first_per_group
 from airpulse.operators.registry import (ATTRIBUTES, UPSERT, current_devices, initial_state,
                                          last_known, merge_changes, normalise_changes,
                                          registry_history)
-from airpulse.operators.series import SEGMENT
+from airpulse.operators.series import SEGMENT, with_adaptive_segment
 from airpulse.plans.alerts import daily_trend, device_trend
 from airpulse.plans.common import CLEAN_SQL, DISTINCT_SQL, distinct_rows
 from airpulse.sources.tables import device_changes, devices, subscriptions
@@ -63,8 +63,8 @@ def calibrated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A point-in-time join written as an as-of fill: registry events and readings share
     one ordering per device; each reading takes the last registry state at or before
-    it. The fill runs per device and day, with the state carried between days through a
-    table with one row per device and day.
+    it. The fill runs per device and time segment, with the state carried on through a
+    table with one row per device and segment.
     """
     r = distinct_rows(spark, tables_dir, "device_id", "ts", "co2_ppm").where(vf.has_value("co2_ppm"))
     changes = _changes(spark, tables_dir)
@@ -74,19 +74,18 @@ def calibrated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "device_id", F.lit(None).cast("timestamp").alias("ts"), F.lit(-1).alias("_kind"),
         F.lit(None).cast("long").alias("reading_id"), F.lit(None).cast("double").alias("co2_ppm"),
         F.lit(True).alias("_registered"), F.col("calibration_offset_ppm").alias("_offset"),
-        F.lit(None).cast("int").alias(SEGMENT), F.lit(None).cast("long").alias("_cid"))
+        F.lit(None).cast("long").alias("_cid"), F.lit(-(2 ** 62)).alias(SEGMENT))
     events = changes.select(
         "device_id", F.col("changed_at").alias("ts"), F.lit(0).alias("_kind"),
         F.lit(None).cast("long").alias("reading_id"), F.lit(None).cast("double").alias("co2_ppm"),
         (F.col("op") == UPSERT).alias("_registered"),
         F.when(F.col("op") == UPSERT, F.col("calibration_offset_ppm")).alias("_offset"),
-        tf.day_bucket("changed_at").alias(SEGMENT), F.col("change_id").alias("_cid"))
+        F.col("change_id").alias("_cid"))
     reads = r.select("device_id", "ts", F.lit(1).alias("_kind"), "reading_id", "co2_ppm",
                      F.lit(None).cast("boolean").alias("_registered"),
-                     F.lit(None).cast("double").alias("_offset"), tf.day_bucket("ts").alias(SEGMENT),
-                     F.lit(None).cast("long").alias("_cid"))
-    snap = snap.withColumn(SEGMENT, F.lit(-(2 ** 31) + 1))
-    u = snap.unionByName(events).unionByName(reads).withColumns({
+                     F.lit(None).cast("double").alias("_offset"), F.lit(None).cast("long").alias("_cid"))
+    timed = with_adaptive_segment(events.unionByName(reads), ["device_id"])
+    u = snap.unionByName(timed).withColumns({
         "_state": F.when(F.col("_kind") <= 0, state),
         "_t": F.coalesce(F.unix_micros("ts"), F.lit(-(2 ** 62)))})
     order = [F.col("_t"), F.col("_kind"), F.col("_cid")]

@@ -143,14 +143,14 @@ def time_weighted_daily_mean(spark: SparkSession, tables_dir: str, cap_s: float
 
     A device's last reading has no next one and weighs ``last_s``.
     """
-    valid = valid_clean_rows(spark, tables_dir)
+    valid = valid_readings(clean_series(spark, tables_dir))
 
     def stage(w):
         gap = tf.seconds_between("ts", F.lead("ts", 1).over(w))
         return {"_w": F.when(gap.isNull(), F.lit(last_s)).otherwise(F.least(gap, F.lit(cap_s)))}
 
-    weighted = series_windows(valid, ["device_id"], list(SERIES_ORDER), [stage], 0, 1,
-                              segment=tf.day_bucket("ts"))
+    weighted = series_windows(valid, ["device_id"], clean_series_order(), [stage], 0, 1,
+                              segment=F.col(SEGMENT))
     out = with_day(weighted).groupBy("device_id", "day").agg(
         F.sum("_w").alias("covered_s"), F.sum(F.col("_w") * F.col("co2_ppm")).alias("_wv"))
     return out.select("device_id", "day", "covered_s",
@@ -241,14 +241,22 @@ def worst_devices_topk(spark: SparkSession, tables_dir: str, k: int = 20,
 # ---------------------------------------------------------------- per site
 
 
+def _device_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, peak and readings above 1000 ppm per device and UTC day: what the site
+    reports join with the registry in place of single readings."""
+    valid = with_day(valid_clean_rows(spark, tables_dir, require_clock=False))
+    return valid.groupBy("device_id", "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("co2_ppm").alias("max_co2_ppm"),
+        _above(1000.0).alias("above_1000"))
+
+
 def site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and UTC day: reporting devices, readings, peak and share above 1000 ppm."""
-    valid = with_day(valid_clean_rows(spark, tables_dir, require_clock=False))
-    r = site_readings(valid, spark, tables_dir, "kind")
+    r = site_readings(_device_days(spark, tables_dir), spark, tables_dir, "kind")
     out = r.groupBy("site_id", "day").agg(
         F.first("kind").alias("kind"), F.countDistinct("device_id").alias("devices"),
-        F.count(F.lit(1)).alias("readings"), F.max("co2_ppm").alias("max_co2_ppm"),
-        _above(1000.0).alias("_above"))
+        F.sum("readings").alias("readings"), F.max("max_co2_ppm").alias("max_co2_ppm"),
+        F.sum("above_1000").alias("_above"))
     return out.select("site_id", "day", "kind", "devices", "readings", "max_co2_ppm",
                       (F.col("_above") / F.col("readings")).alias("share_above_1000"))
 
@@ -260,31 +268,34 @@ def site_kind_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     (0, 40000], so the map is bounded however many readings a group holds.
     """
     valid = valid_clean_rows(spark, tables_dir).withColumn("hour", tf.utc_hour("ts"))
-    r = site_readings(valid, spark, tables_dir, "kind")
+    values = valid.groupBy("device_id", "hour", "co2_ppm").agg(F.count(F.lit(1)).alias("_n"))
+    r = site_readings(values, spark, tables_dir, "kind")
     return r.groupBy("kind", "hour").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("co2_ppm").alias("mean_co2_ppm"),
-        F.percentile("co2_ppm", 0.5).alias("p50_co2_ppm"),
-        F.percentile("co2_ppm", 0.95).alias("p95_co2_ppm"))
+        F.sum("_n").alias("readings"),
+        (F.sum(F.col("co2_ppm") * F.col("_n")) / F.sum("_n")).alias("mean_co2_ppm"),
+        F.percentile("co2_ppm", 0.5, F.col("_n")).alias("p50_co2_ppm"),
+        F.percentile("co2_ppm", 0.95, F.col("_n")).alias("p95_co2_ppm"))
 
 
 def weekday_weekend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute-slot profile per establishment kind, weekdays and weekends apart."""
     valid = with_day(valid_clean_rows(spark, tables_dir))
     valid = valid.withColumn("slot", tf.slot_of_day("ts")).withColumn("weekend", tf.is_weekend("day"))
-    r = site_readings(valid, spark, tables_dir, "kind")
+    slots = valid.groupBy("device_id", "weekend", "slot").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("co2_ppm").alias("_sum"))
+    r = site_readings(slots, spark, tables_dir, "kind")
     return r.groupBy("kind", "weekend", "slot").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("co2_ppm").alias("mean_co2_ppm"))
+        F.sum("_n").alias("readings"), (F.sum("_sum") / F.sum("_n")).alias("mean_co2_ppm"))
 
 
 def site_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily readings, peak and exceedances rolled up site -> kind -> city -> all."""
-    valid = with_day(valid_clean_rows(spark, tables_dir, require_clock=False))
-    r = site_readings(valid, spark, tables_dir, "kind", "city")
+    r = site_readings(_device_days(spark, tables_dir), spark, tables_dir, "kind", "city")
     g = r.groupingSets(
         [["day", "city", "kind", "site_id"], ["day", "city", "kind"], ["day", "city"], ["day"]],
         "day", "city", "kind", "site_id",
-    ).agg(F.count(F.lit(1)).alias("readings"), F.max("co2_ppm").alias("max_co2_ppm"),
-          _above(1000.0).alias("above_1000"), F.grouping_id().alias("_gid"))
+    ).agg(F.sum("readings").alias("readings"), F.max("max_co2_ppm").alias("max_co2_ppm"),
+          F.sum("above_1000").alias("above_1000"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "site").when(F.col("_gid") == 1, "kind")
              .when(F.col("_gid") == 3, "city").otherwise("all"))
     return g.select("day", level.alias("level"), "city", "kind", "site_id", "readings",
@@ -295,9 +306,11 @@ def top_sites_exceedance(spark: SparkSession, tables_dir: str, k: int = 10,
                          min_readings: int = 100) -> DataFrame:
     """Each week's ``k`` sites with the highest share of readings above 1000 ppm."""
     valid = with_day(valid_clean_rows(spark, tables_dir)).withColumn("week_start", tf.week_start("day"))
-    r = site_readings(valid, spark, tables_dir)
+    weeks = valid.groupBy("device_id", "week_start").agg(
+        F.count(F.lit(1)).alias("_n"), _above(1000.0).alias("_n_above"))
+    r = site_readings(weeks, spark, tables_dir)
     per_site = (r.groupBy("week_start", "site_id")
-                .agg(F.count(F.lit(1)).alias("readings"), _above(1000.0).alias("_above"))
+                .agg(F.sum("_n").alias("readings"), F.sum("_n_above").alias("_above"))
                 .where(F.col("readings") >= min_readings)
                 .withColumn("share_above_1000", F.col("_above") / F.col("readings")))
     w = Window.partitionBy("week_start").orderBy(F.desc("share_above_1000"), "site_id")
@@ -308,9 +321,9 @@ def top_sites_exceedance(spark: SparkSession, tables_dir: str, k: int = 10,
 def weekly_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly per-site hours above 1000 and 2000 ppm, worst device and notification days."""
     valid = with_day(valid_clean_rows(spark, tables_dir)).withColumn("week_start", tf.week_start("day"))
-    r = site_readings(valid, spark, tables_dir)
-    device_days = r.groupBy("site_id", "week_start", "device_id", "day").agg(
-        _above(1000.0).alias("a1000"), _above(2000.0).alias("a2000"), F.max("co2_ppm").alias("peak"))
+    device_days = site_readings(valid.groupBy("week_start", "device_id", "day").agg(
+        _above(1000.0).alias("a1000"), _above(2000.0).alias("a2000"), F.max("co2_ppm").alias("peak")),
+        spark, tables_dir)
     device_weeks = device_days.groupBy("site_id", "week_start", "device_id").agg(
         F.sum("a1000").alias("a1000"), F.sum("a2000").alias("a2000"),
         F.collect_set(F.when(F.col("peak") > 1000, F.col("day"))).alias("_days"))

@@ -1,6 +1,7 @@
 """Parsing raw gateway messages (JSON payloads) into typed readings.
 
-The payload is parsed once with a declared schema. Numeric fields are read as their
+The payload is parsed once with a declared schema; only messages that lack a required
+field are looked at again, to tell broken JSON from a missing field. Numeric fields are read as their
 JSON text and cast afterwards, so that a number sent as a quoted string still counts
 and a malformed field only invalidates its own message. Each message gets either a
 parsed reading or a quarantine reason.
@@ -38,14 +39,18 @@ def _number(text: Column, cast: str) -> Column:
 def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the parsed reading columns and ``reason`` (NULL for a valid message)."""
     raw = F.col(payload)
-    p = F.from_json(raw, PAYLOAD_SCHEMA)
+    # A generator of one element keeps the parsed payload as a column. As a plain column
+    # the optimizer would copy the parsing into every expression and filter that uses it.
+    df = df.select("*", F.explode_outer(F.array(F.from_json(raw, PAYLOAD_SCHEMA))).alias("_parsed"))
+    p = F.col("_parsed")
     ts_text = p["ts"]
     ts = F.when(ts_text.rlike(ISO_TS_PATTERN), F.try_to_timestamp(ts_text, F.lit(ISO_TS_FORMAT)))
     co2 = _number(p["co2_ppm"], "double")
-    is_object = F.json_object_keys(raw).isNotNull()
+    incomplete = p["device"].isNull() | ts_text.isNull() | p["co2_ppm"].isNull()
+    broken = incomplete & F.json_object_keys(raw).isNull()
     reason = (F.when(raw.isNull(), F.lit("null_payload"))
               .when(F.trim(raw) == "", F.lit("empty_payload"))
-              .when(~is_object, F.lit("malformed_json"))
+              .when(broken, F.lit("malformed_json"))
               .when(p["device"].isNull(), F.lit("missing_device"))
               .when(ts_text.isNull(), F.lit("missing_ts"))
               .when(ts.isNull(), F.lit("bad_ts"))
@@ -61,7 +66,7 @@ def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
         "temperature_c": _number(p["temp_c"], "double"),
         "humidity_pct": _number(p["rh"], "double"),
         "reason": reason,
-    })
+    }).drop("_parsed")
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:

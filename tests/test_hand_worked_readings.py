@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from airpulse.plans import jobs, summaries
+from airpulse.plans import ingest, jobs, quality, summaries, ventilation
 from airpulse.sources.tables import CO2_READINGS
 
 START = dt.datetime(2026, 3, 3, 10, tzinfo=dt.timezone.utc)
@@ -46,3 +46,37 @@ def test_rolling_maximum_has_no_frame_that_looks_ahead(spark, tmp_path):
     result = summaries.rolling_24h_max(spark, tables)
     assert "unboundedfollowing" not in result._jdf.queryExecution().toString().lower()
     assert result.count() == 60
+
+
+def test_superseded_readings_are_listed_once(spark, tmp_path):
+    # Reading 1 is delivered twice and then re-sent as 2; reading 3 stands.
+    first = reading(1, 7, 0, 400)
+    tables = land(spark, tmp_path, [first, first, reading(2, 7, 0, 410, arrives=9), reading(3, 7, 5, 420)])
+    assert [r["reading_id"] for r in quality.superseded_readings(spark, tables).collect()] == [1]
+
+
+def test_comfort_model_can_be_replaced(spark, tmp_path):
+    tables = land(spark, tmp_path, [reading(1, 7, 0, 1080), reading(2, 7, 5, 420)])
+    (row,) = ventilation.occupant_dissatisfaction(spark, tables).collect()
+    # 660 ppm above outdoors leaves about a fifth of people dissatisfied, outdoor air nobody.
+    assert 19.5 < row["max_dissatisfied_pct"] < 20.5
+    assert abs(row["mean_dissatisfied_pct"] - row["max_dissatisfied_pct"] / 2) < 1e-9
+    (row,) = ventilation.occupant_dissatisfaction(spark, tables, lambda ppm, slope: ppm * slope, slope=0.5).collect()
+    assert (row["mean_dissatisfied_pct"], row["max_dissatisfied_pct"]) == (375.0, 540.0)
+
+
+def test_payloads_are_parsed_once(spark, sf0001):
+    for job in (ingest.reading_ingest, ingest.combined_readings, ingest.gateway_health):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
+
+
+def test_decay_stretches_do_not_depend_on_segments(spark, odd):
+    from airpulse.operators.series import SEGMENT_ROWS_CONF
+    whole = {tuple(r) for r in ventilation.ventilation_decay(spark, odd, min_readings=2).collect()}
+    spark.conf.set(SEGMENT_ROWS_CONF, "3")
+    try:
+        split = ventilation.ventilation_decay(spark, odd, min_readings=2).collect()
+    finally:
+        spark.conf.unset(SEGMENT_ROWS_CONF)
+    assert {(r["device_id"], r["start_ts"], r["readings"]) for r in split} == {(r[0], r[1], r[3]) for r in whole}

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
 from airpulse.functions.density import gaussian_density
-from airpulse.operators import profiles as P
+from airpulse.functions.noise import gaussian_noise
 from airpulse.operators.alerts import first_rising_alerts
 from airpulse.operators.tables import except_rows, interval_grid, literal_table, table_diff
 from airpulse.operators.trend import add_trend, moving_average, moving_slope, reading_rank
-from airpulse.operators.udfs import udf_parameterized, udf_unary
+from airpulse.operators.udfs import series_function
 
 # Density, x 10^5 and x 3.8 of slots 1..5 (slots 6..10 mirror them).
 DENSITY = [0.04366227396405137, 0.0675486493639003, 0.09370211835810706,
@@ -78,44 +79,34 @@ def test_density_of_slots(spark, grid):
     assert all(close(g, e) for g, e in zip(got, mirrored(DENSITY)))
 
 
-def test_fitted_density_scale_and_gain(spark, grid):
-    out = grid.transform(P.fitted_density).transform(P.scale_pow10).transform(P.scale_gain)
-    assert out.columns == ["interval", "co2_ppm_ndist", "co2_ppm_ndist_x5", "co2_ppm_3_8"]
-    rows = out.orderBy("interval").collect()
-    for r, d, x, g in zip(rows, mirrored(DENSITY), mirrored(X5), mirrored(GAIN)):
-        assert close(r.co2_ppm_ndist, d) and close(r.co2_ppm_ndist_x5, x) and close(r.co2_ppm_3_8, g)
+def fitted(df):
+    """Density of each interval under the normal law fitted to all intervals."""
+    fit = df.agg(F.avg("interval").alias("mu"), F.stddev_samp("interval").alias("sigma"))
+    return df.crossJoin(fit).select("interval", gaussian_density("interval", "mu", "sigma").alias("d"))
+
+
+def test_fitted_density_scaled_to_ppm(spark, grid):
+    rows = fitted(grid).select("d", (F.col("d") * 1e5).alias("x5"), (F.col("d") * 1e5 * 3.8).alias("gain"))
+    for r, d, x, g in zip(rows.orderBy("interval").collect(), mirrored(DENSITY), mirrored(X5), mirrored(GAIN)):
+        assert close(r.d, d) and close(r.x5, x) and close(r.gain, g)
 
 
-def test_seeded_noise_on_one_partition_and_cleanup(spark, grid):
-    out = (grid.transform(P.fitted_density).transform(P.scale_pow10).transform(P.scale_gain)
-           .transform(P.add_noise, seed=1).transform(P.select_rename))
-    assert out.columns == ["interval", "co2_ppm"]
+def test_seeded_noise_on_one_partition(spark, grid):
+    out = fitted(grid).select("interval", gaussian_noise(F.col("d") * 1e5 * 3.8, seed=1).alias("co2_ppm"))
     assert dict(out.dtypes) == {"interval": "int", "co2_ppm": "double"}
     got = [r.co2_ppm for r in out.orderBy("interval").collect()]
     assert all(close(g, e) for g, e in zip(got, NOISE))
 
 
-def test_fleet_fanout_repeats_the_seeded_curve(spark):
+def test_every_device_repeats_the_seeded_curve(spark):
     g3 = literal_table(spark, [(i,) for i in range(1, 4)], "interval int").coalesce(1)
-    curve = (g3.transform(P.fitted_density).transform(P.scale_pow10).transform(P.scale_gain)
-             .transform(P.add_noise, seed=1).transform(P.select_rename))
+    curve = fitted(g3).select("interval", gaussian_noise(F.col("d") * 1e5 * 3.8, seed=1).alias("co2_ppm"))
     devices = literal_table(spark, [(1,), (2,)], "device int")
-    out = P.device_fanout(curve, devices).select("interval", "co2_ppm", "device")
-    assert out.columns == ["interval", "co2_ppm", "device"]
-    rows = out.orderBy("device", "interval").collect()
+    rows = devices.crossJoin(F.broadcast(curve)).collect()
     assert len(rows) == 6
     assert all(close(r.co2_ppm, FLEET[r.interval - 1]) for r in rows)
 
 
-def test_device_profile_tags_and_union(spark, grid):
-    one = P.device_profile(grid, 7, seed=1)
-    assert one.columns == ["interval", "co2_ppm", "device"]
-    both = P.union_all([one, P.device_profile(grid, 8, seed=1)])
-    assert both.count() == 20
-    with pytest.raises(ValueError):
-        P.union_all([])
-
-
 def trend_input(spark):
     return literal_table(spark, [(d, i, v) for d, i, v, _, _ in TREND],
                          "device int, interval int, co2_ppm double")
@@ -140,16 +131,21 @@ def test_threshold_alert_is_interval_four(spark, segment):
     assert sorted((r.device, r.interval) for r in alerts.collect()) == [(1, 4), (2, 4)]
 
 
-def test_rank_and_udfs(spark):
+def test_rank(spark):
     df = trend_input(spark).transform(reading_rank, keys=["device"], order=["interval"])
     assert [r.row_index for r in df.where("device = 1").orderBy("interval").collect()] == list(range(1, 11))
-    double = udf_unary(lambda x: x * 2, "long")
+
+
+def test_user_functions_get_whole_series(spark):
+    double = series_function(lambda x: x * 2, "long")
     src = literal_table(spark, [(1,), (None,), (21,)], "x int")
     assert [r.y for r in src.select(double("x").alias("y")).orderBy("x").collect()] == [None, 2, 42]
-    dens = udf_parameterized(lambda m, s, x: math.exp(-((x - m) / s) ** 2 / 2) / (s * math.sqrt(2 * math.pi)),
-                             5.5, 3.0276503540974917)
-    got = literal_table(spark, [(1,)], "x int").select(dens("x").alias("d")).first().d
-    assert close(got, DENSITY[0])
+
+    def density(x, mu, sigma):
+        return np.exp(-((x - mu) / sigma) ** 2 / 2) / (sigma * math.sqrt(2 * math.pi))
+
+    fit = series_function(density, mu=5.5, sigma=3.0276503540974917)
+    assert close(literal_table(spark, [(1,)], "x int").select(fit("x").alias("d")).first().d, DENSITY[0])
 
 
 def test_grid_except_and_reconcile(spark):
@@ -164,13 +160,11 @@ def test_grid_except_and_reconcile(spark):
     assert table_diff(a, other).first().same_schema is False
 
 
-def test_global_stats(spark, grid):
-    stats = P.column_stats(grid).first()
-    assert stats.interval_mean == 5.5 and close(stats.interval_stddev, 3.0276503540974917)
-    one = literal_table(spark, [(3,)], "interval int")
-    assert one.transform(P.fitted_density).first().co2_ppm_ndist is None
-    flat = literal_table(spark, [(3,), (3,)], "interval int")
-    assert flat.transform(P.fitted_density).first().co2_ppm_ndist is None
+def test_fit_of_intervals_without_deviation(spark, grid):
+    stats = grid.agg(F.avg("interval"), F.stddev_samp("interval")).first()
+    assert stats[0] == 5.5 and close(stats[1], 3.0276503540974917)
+    for rows in ([(3,)], [(3,), (3,)]):
+        assert fitted(literal_table(spark, rows, "interval int")).first().d is None
 
 
 # Edge series: (name, values, expected alert position or None). Values are made up to
@@ -237,7 +231,7 @@ BASE = [400.509717593963, 600.76282837649, 990.165608987576, 1200.72211550427, 1
 @pytest.mark.parametrize("device", [1, 2])
 def test_per_device_jitter_reproduces_series(spark, device):
     base = literal_table(spark, list(zip(range(1, 11), BASE)), "interval int, co2_ppm double").coalesce(1)
-    out = P.tag_device(P.replace_with_noise(base, seed=device), device)
+    out = base.withColumn("co2_ppm", gaussian_noise("co2_ppm", seed=device))
     got = [r.co2_ppm for r in out.orderBy("interval").collect()]
     want = [v for d, _, v, _, _ in TREND if d == device]
     assert all(close(g, w) for g, w in zip(got, want))
@@ -249,15 +243,10 @@ def test_lag_delta_arithmetic_and_filter(spark):
     df = trend_input(spark).where("device = 1")
     out = (df.transform(previous_reading, keys=["device"], order=["interval"])
              .transform(reading_delta, keys=["device"], order=["interval"])
-             .transform(P.column_arithmetic, {"x10": F.col("interval") * 10, "p5": F.col("interval") + 5}))
+             .withColumns({"x10": F.col("interval") * 10, "p5": F.col("interval") + 5}))
     rows = out.orderBy("interval").collect()
     assert rows[0].prev_co2_ppm is None and rows[0].delta is None
     assert close(rows[1].delta, rows[1].co2_ppm - rows[0].co2_ppm) and rows[1].x10 == 20 and rows[1].p5 == 7
     assert filter_equals(out, "interval", 3).count() == 1 and "interval" not in filter_equals(out, "interval", 3).columns
     trend = out.withColumns({"avg_window_co2_ppm": F.col("co2_ppm"), "avg_slope": F.col("delta")})
     assert {r.interval for r in rising_above_threshold(trend, 1000.0).collect()} == {4, 5}
-    assert P.row_count(df).first().rows == 10
-    assert P.column_mean(df).first().interval_mean == 5.5
-    assert close(P.column_stddev(df).first().interval_stddev, 3.0276503540974917)
-    stats = P.column_stats(df)
-    assert P.attach_global_stats(df, stats).count() == 10

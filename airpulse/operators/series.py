@@ -88,12 +88,13 @@ def series_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     Positions inside a segment come from a local row number; the offset of each
     segment is a running sum over the per-segment counts, a table with one row per
-    device and segment.
+    device and segment. A ``SEGMENT`` column of ``df`` is kept.
     """
     if segment is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("int"))
-    seg = df if SEGMENT in df.columns else df.withColumn(SEGMENT, segment)
+    had_segment = SEGMENT in df.columns
+    seg = df if had_segment else df.withColumn(SEGMENT, segment)
     w_local = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
     seg = seg.withColumn(_POS, F.row_number().over(w_local))
     counts = seg.groupBy(*keys, SEGMENT).agg(F.count(F.lit(1)).alias(_CNT))
@@ -102,7 +103,7 @@ def series_position(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     offsets = counts.withColumn("_seg_offset", F.coalesce(F.sum(_CNT).over(w_off), F.lit(0)))
     out = seg.join(offsets.select(*keys, SEGMENT, "_seg_offset"), [*keys, SEGMENT])
     return (out.withColumn(name, (F.col("_seg_offset") + F.col(_POS)).cast("int"))
-               .drop("_seg_offset", _POS, SEGMENT))
+               .drop("_seg_offset", _POS, *([] if had_segment else [SEGMENT])))
 
 
 def range_windows(df: DataFrame, keys: Sequence[str], ts: str, stage: Stage, span_micros: int,

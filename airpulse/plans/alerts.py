@@ -35,11 +35,15 @@ def first_rising_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-reading trend table with each reading's 1-based position in its device series."""
-    trend = device_trend(spark, tables_dir)
-    positioned = series_position(trend, ["device_id"], SERIES_ORDER, name="position",
-                                 segment=F.col(SEGMENT))
-    return positioned.select("device_id", "ts", "reading_id", "position", "co2_ppm",
+    """Per-reading trend table with each reading's 1-based position in its device series.
+
+    Positions come first: they need the same (device, segment) partitioning as the trend,
+    so the finished trend is not shuffled again.
+    """
+    positioned = series_position(clean_series(spark, tables_dir), ["device_id"], clean_series_order(),
+                                 name="position", segment=F.col(SEGMENT))
+    trend = add_trend(positioned, keys=["device_id"], order=clean_series_order(), segment=F.col(SEGMENT))
+    return trend.select("device_id", "ts", "reading_id", "position", "co2_ppm",
                              "prev_co2_ppm", "delta", "avg_window_co2_ppm", "avg_slope")
 
 

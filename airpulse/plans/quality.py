@@ -68,16 +68,20 @@ def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_minutes: float =
 
 
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str, min_readings: int = 12) -> DataFrame:
-    """Runs of at least ``min_readings`` consecutive clean readings with exactly the same value."""
+    """Runs of at least ``min_readings`` consecutive clean readings with exactly the same value.
+
+    Readings that differ from both neighbours, nearly all of them, leave before runs are labelled.
+    """
     series = clean_series(spark, tables_dir)
     value = F.col("co2_ppm")
 
     def stage(w):
-        prev = F.lag("co2_ppm", 1).over(w)
-        return {"_member": value.isNotNull(),
-                "_start": value.isNotNull() & (prev.isNull() | (prev != value))}
+        goes_on = F.coalesce(F.lag("co2_ppm", 1).over(w) == value, F.lit(False))
+        repeats = F.coalesce(F.lead("co2_ppm", 1).over(w) == value, F.lit(False))
+        member = value.isNotNull() & (goes_on | repeats | F.lit(min_readings < 2))
+        return {"_member": member, "_start": member & ~goes_on}
 
-    flagged = series_windows(series, ["device_id"], clean_series_order(), [stage], 1, 0,
+    flagged = series_windows(series, ["device_id"], clean_series_order(), [stage], 1, 1,
                              segment=F.col(SEGMENT))
     runs = label_runs(flagged, ["device_id"], list(SERIES_ORDER), "_member", "_start")
     out = runs.groupBy("device_id", F.col("run_start").alias("start_ts")).agg(

@@ -127,6 +127,13 @@ def _device_thresholds(spark: SparkSession, tables_dir: str, site_thresholds: Da
     return devs.join(site_thresholds, "site_id")
 
 
+def _above_lowest(trend: DataFrame, levels: DataFrame) -> DataFrame:
+    """Rising rows above the lowest threshold of all; only these can raise an alert."""
+    lowest = levels.agg(F.min("threshold_ppm").alias("_lowest"))
+    return (trend.where(F.col("avg_slope") > 0).crossJoin(F.broadcast(lowest))
+            .where(F.col("avg_window_co2_ppm") > F.col("_lowest")).drop("_lowest"))
+
+
 def subscription_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each active subscription and device of its site, the first rising exceedance
     of the subscription's threshold.
@@ -137,7 +144,7 @@ def subscription_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     subs = normalised_subscriptions(spark, tables_dir)
     levels = _device_thresholds(spark, tables_dir, subs.select("site_id", "threshold_ppm").distinct())
-    rising = device_trend(spark, tables_dir).where(F.col("avg_slope") > 0)
+    rising = _above_lowest(device_trend(spark, tables_dir), subs)
     hits = rising.join(levels.select("device_id", "threshold_ppm"), "device_id").where(
         F.col("avg_window_co2_ppm") > F.col("threshold_ppm"))
     first = first_per_group(hits, ["device_id", "threshold_ppm"])
@@ -153,7 +160,7 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     recipient's threshold, the device that raised it and how many devices alerted."""
     recipients = subscription_cleanup(spark, tables_dir).select(*RECIPIENT_KEY)
     levels = _device_thresholds(spark, tables_dir, recipients.select("site_id", "threshold_ppm").distinct())
-    rising = daily_trend(spark, tables_dir).where(F.col("avg_slope") > 0)
+    rising = _above_lowest(daily_trend(spark, tables_dir), recipients)
     hits = rising.join(levels, "device_id").where(F.col("avg_window_co2_ppm") > F.col("threshold_ppm"))
     first = hits.groupBy("site_id", "threshold_ppm", "device_id", "day").agg(F.min("ts").alias("ts"))
     per_day = first.groupBy("site_id", "threshold_ppm", "day").agg(

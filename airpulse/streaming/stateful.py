@@ -118,29 +118,25 @@ SILENCE_STATE = "pending array<long>"
 
 
 def silence_state_fn(gap_us: int):
+    """Build the per-device function; repeated times count once and no row is looped over."""
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = int(key[0])
-        pending = set(int(x) for x in (state.get[0] if state.exists else []) or [])
         wm = state.getCurrentWatermarkMs() * 1000
+        times = np.array(state.get[0] if state.exists else [], np.int64)
         for pdf in pdfs:
-            for t in pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy():
-                if int(t) >= wm:
-                    pending.add(int(t))
-        times = sorted(pending)
-        out, keep = [], []
-        for i, t in enumerate(times):
-            nxt = times[i + 1] if i + 1 < len(times) else None
-            if t + gap_us < wm:  # no reading inside (t, t + gap] can still arrive
-                if nxt is None or nxt - t > gap_us:
-                    out.append((device, pd.Timestamp(t, unit="us"),
-                                pd.Timestamp(nxt, unit="us") if nxt is not None else pd.NaT))
-            else:
-                keep.append(t)
+            new = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
+            times = np.union1d(times, new[new >= wm])
+        final = times + gap_us < wm  # no reading inside (t, t + gap] can still arrive
+        following = np.append(times[1:], np.iinfo(np.int64).max)
+        silent = final & (following - times > gap_us)
+        keep = times[~final].tolist()
         state.update((keep,))
         if keep:
             state.setTimeoutTimestamp((keep[0] + gap_us) // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=["device_id", "silent_since", "resumed_at"])
+        if silent.any():
+            resumed = pd.Series(pd.to_datetime(following[silent], unit="us", errors="coerce"))
+            yield pd.DataFrame({"device_id": int(key[0]), "silent_since": pd.to_datetime(times[silent], unit="us"),
+                                "resumed_at": resumed})
 
     return fn
 

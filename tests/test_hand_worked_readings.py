@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from airpulse.plans import ingest, jobs, quality, summaries, ventilation
 from airpulse.sources.tables import CO2_READINGS
+from airpulse.streaming import stateful
 
 START = dt.datetime(2026, 3, 3, 10, tzinfo=dt.timezone.utc)
 
@@ -80,3 +83,38 @@ def test_decay_stretches_do_not_depend_on_segments(spark, odd):
     finally:
         spark.conf.unset(SEGMENT_ROWS_CONF)
     assert {(r["device_id"], r["start_ts"], r["readings"]) for r in split} == {(r[0], r[1], r[3]) for r in whole}
+
+
+class HeldState:
+    """Stands in for the state that a stream keeps per device."""
+
+    exists, watermark_ms = False, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def test_silences_with_readings_out_of_order():
+    minute = lambda m: pd.Timestamp("2026-03-03 10:00") + pd.Timedelta(minutes=m)
+    state, find = HeldState(), stateful.silence_state_fn(30 * 60 * 1_000_000)
+
+    def batch(watermark, *minutes):
+        state.watermark_ms = minute(watermark).value // 1_000_000
+        rows = pd.DataFrame({"ts": pd.Series([minute(m) for m in minutes], dtype="datetime64[us]")})
+        return [(r.silent_since, r.resumed_at) for part in find((7,), iter([rows]), state) for r in part.itertuples()]
+
+    assert batch(-60, 0, 20, 0) == []
+    # The reading of minute 45 comes after that of minute 100 and counts: no silence after minute 20.
+    assert batch(-40, 100) == [] and batch(40, 45, 45) == []
+    # The next reading after minute 45 is known; after minute 100 none came in time.
+    assert batch(80) == [(minute(45), minute(100))]
+    ((since, resumed),) = batch(131)
+    assert since == minute(100) and pd.isna(resumed)
+    # A reading behind the watermark is ignored.
+    assert batch(140, 110) == [] and state.get == ([],)

@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpulse.functions import time as tf
 from airpulse.functions import values as vf
 from airpulse.operators.alerts import first_per_group
 from airpulse.operators.registry import (ATTRIBUTES, UPSERT, current_devices, initial_state,

@@ -2,8 +2,9 @@
 
 A rolling hash over the hashes of neighbouring lines decides where a chunk of lines ends.
 As only the lines themselves matter, an insertion shifts no boundary but those beside it,
-and copied passages fall into the same chunks everywhere. Chunks of several lines that
-occur again are removed after their bytes were compared.
+and copied passages fall into the same chunks everywhere. Lines outside such copies are
+then compared in pairs of neighbours: this extends a copy line by line into the chunks
+beside it, and finds runs too short to hold a chunk. Lines go after their bytes were compared.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from airpulse.llm.frames import documents, without
 from airpulse.session import checkpoint_root
 
 # A chunk has this many lines on average; a power of two.
-MEAN_LINES = 4
+MEAN_LINES = 2
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,64 +26,81 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def line_chunks(text: Column) -> Column:
-    """The text's chunks in order, as an array of (lines, text).
+def _part(hashes: Column, at: Column, lines: Column) -> Column:
+    return F.struct(at.alias("at"), lines.alias("lines"), F.xxhash64(F.slice(hashes, at + 1, lines)).alias("hash"))
+
+
+def line_chunks(hashes: Column) -> Column:
+    """The chunks of a text with these line hashes, in order, as (at, lines, hash).
 
     A chunk ends after a line where the cyclic-polynomial hash of that line and the one
-    before it has its lowest bits zero. Joined by line ends, the chunks give the text.
+    before it has its lowest bits zero.
     """
-    def ends_at(hashes: Column) -> Column:
-        before = lambda end: F.get(hashes, end - 2)
-        turned = lambda end: F.shiftleft(before(end), 1).bitwiseOR(F.shiftrightunsigned(before(end), 63))
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda end: (end == F.size(hashes)) | (
-            F.get(hashes, end - 1).bitwiseXOR(turned(end)).bitwiseAND(F.lit(MEAN_LINES - 1)) == 0))
+    before = lambda end: F.get(hashes, end - 2)
+    turned = lambda end: F.shiftleft(before(end), 1).bitwiseOR(F.shiftrightunsigned(before(end), 63))
+    ends = F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda end: (end == F.size(hashes)) | (
+        F.get(hashes, end - 1).bitwiseXOR(turned(end)).bitwiseAND(F.lit(MEAN_LINES - 1)) == 0))
+    start = lambda ends, i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+    return _with(ends, lambda ends: F.transform(
+        ends, lambda end, i: _part(hashes, start(ends, i), end - start(ends, i))))
+
 
-    def cut(lines: Column, ends: Column) -> Column:
-        start = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
-        return F.transform(ends, lambda end, i: F.struct(
-            (end - start(i)).alias("lines"),
-            F.array_join(F.slice(lines, start(i) + 1, end - start(i)), "\n").alias("text")))
+def _repeated(parts: DataFrame) -> DataFrame:
+    """The parts ``(id, part)`` whose hash occurs again, and whether each is a ``copy`` of the first.
 
-    return _with(F.split(text, "\n", -1), lambda lines: _with(
-        F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _with(
-            ends_at(hashes), lambda ends: cut(lines, ends))))
+    A part that overlaps the first one is no copy of it.
+    """
+    parts = parts.select("id", "part.*").withColumn("place", F.struct("id", "at"))
+    again = (parts.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+             .where("first < last").select("hash", "first")
+             # Dealt anew, so that adaptive execution may split a very common part below.
+             .repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return (parts.join(again, "hash").where("place = first or id > first.id or at >= first.at + lines")
+            .select("id", "at", "lines", "hash", F.expr("place > first").alias("copy")))
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` plus ``n_lines``, ``n_removed`` and ``kept_text``.
 
-    Of equal chunks of two or more lines, the first stays: in the smallest id, and there
-    the earliest. Single lines stay. Null texts count as empty, which is one empty line.
-    Rows that repeat an id and its text are treated alike; a null id comes first. Input
-    columns with the names of new columns are replaced.
+    A line goes if it and a neighbour stand together earlier: in a smaller id, or further up
+    in the same text. So every run of two or more lines that an earlier document has goes
+    whole, and of each line the first occurrence stays. Null texts count as empty, which is
+    one empty line. Rows that repeat an id and its text are treated alike; a null id comes
+    first. Input columns with the names of new columns are replaced.
     """
     checkpoint_root(docs.sparkSession)
     docs = without(docs, "n_lines", "n_removed", "kept_text")
     whole = F.coalesce(F.col(text), F.lit(""))
     key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text"))
-    chunks = (docs.select(key.alias("id"), F.posexplode(line_chunks(whole)).alias("no", "chunk"))
-              .where("chunk.lines > 1")
-              .select(F.struct("id", "no").alias("place"), F.xxhash64("chunk.text").alias("hash"),
-                      F.col("chunk.text").alias("content")))
-    # Counting by hash leaves few chunks; only their texts are compared.
-    again = (chunks.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-             .where("first < last").select("hash", "first")
-             # Dealt anew, so that adaptive execution may split a very common chunk below.
-             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    repeated = chunks.join(again, "hash").checkpoint()
-    originals = repeated.where("place = first").select("hash", F.col("content").alias("original")).distinct()
-    gone = (repeated.where("place > first").join(originals, "hash").where("content = original")
-            .groupBy("place.id").agg(F.collect_set("place.no").alias("gone")))
+    split = F.split(whole, "\n", -1)
+    # Hashes of lines are small; only the texts of repeated parts are fetched and compared.
+    hashed = (docs.select(key.alias("id"), F.transform(split, lambda line: F.xxhash64(line)).alias("hashes"))
+              .where(F.size("hashes") > 1).checkpoint())
+    chunks = _repeated(hashed.select("id", F.explode(line_chunks(F.col("hashes"))).alias("part"))
+                       .where("part.lines > 1")).checkpoint()
+    # The first occurrence of a pair is never inside a copied chunk, so those need no pairs.
+    inside = (chunks.where("copy").select("id", F.explode(F.expr("sequence(at, at + lines - 2)")).alias("at"))
+              .groupBy("id").agg(F.collect_set("at").alias("inside")))
     none = F.array().cast("array<int>")
-    kept = _with(F.coalesce("gone", none), lambda gone: F.filter(
-        F.transform(F.col("_chunks"), lambda c, i: F.when(~F.array_contains(gone, i), c)), lambda c: c.isNotNull()))
-    lines = lambda chunks: F.aggregate(chunks, F.lit(0), lambda n, c: n + c["lines"])
+    starts = F.array_except(F.sequence(F.lit(0), F.size("hashes") - 2), F.coalesce("inside", none))
+    pairs = _repeated(hashed.join(inside, "id", "left").select("id", F.explode(F.transform(
+        starts, lambda at: _part(F.col("hashes"), at, F.lit(2)))).alias("part")))
+    wanted = chunks.unionByName(pairs).groupBy("id").agg(F.collect_set(F.struct("at", "lines", "hash", "copy")).alias("parts"))
+    content = F.array_join(F.slice("all_lines", F.col("part.at") + 1, F.col("part.lines")), "\n")
+    repeated = (docs.select(key.alias("id"), split.alias("all_lines")).join(wanted, "id")
+                .select("id", "all_lines", F.explode("parts").alias("part"))
+                .select("id", "part.*", content.alias("content")).checkpoint())
+    originals = repeated.where("not copy").select("hash", F.col("content").alias("original")).distinct()
+    gone = (repeated.where("copy").join(originals, "hash").where("content = original")
+            .select("id", F.explode(F.expr("sequence(at, at + lines - 1)")).alias("line"))
+            .groupBy("id").agg(F.collect_set("line").alias("gone")))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.coalesce("gone", none))
     return (docs.join(gone, F.col("id") == key, "left")
-            .withColumn("_chunks", line_chunks(whole))
-            .withColumn("_kept", kept)
-            .select(*docs.columns, lines("_chunks").alias("n_lines"),
-                    (lines("_chunks") - lines("_kept")).alias("n_removed"),
-                    F.array_join(F.transform("_kept", lambda c: c["text"]), "\n").alias("kept_text")))
+            .withColumn("_lines", split)
+            .withColumn("_stay", stay)
+            .select(*docs.columns, F.size("_lines").alias("n_lines"),
+                    (F.size("_lines") - F.size("_stay")).alias("n_removed"),
+                    F.array_join(F.transform("_stay", lambda i: F.get("_lines", i)), "\n").alias("kept_text")))
 
 
 def line_removals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,28 @@ def test_repeated_line_chunks_go_and_the_rest_stays(spark):
     assert second["kept_text"].startswith("other") and second["kept_text"].endswith("end")
 
 
+def test_short_runs_of_lines_go_whole(spark):
+    rnd = random.Random(4)
+    passages = [[f"passage {p} line {i}" for i in range(2 + p % 5)] for p in range(40)]
+    texts = []
+    for d in range(120):  # each passage stands in three documents, between lines of their own
+        own = [[f"own {d} {i}" for i in range(rnd.randint(1, 4))] for _ in range(2)]
+        texts.append("\n".join([*own[0], *passages[d % 40], *own[1]]))
+    texts += ["a\na\na", "b\nb\nb\nb", "\n".join(rnd.choices("cdef", k=60)), "\n".join(rnd.choices("cdef", k=9))]
+    seen, expected = {}, {}
+    for d, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            first = seen.setdefault(pair, (d, i))
+            if first[0] < d or first[1] + 2 <= i:
+                gone |= {i, i + 1}
+        expected[d] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["kept_text"] for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert found == expected
+    assert all("passage" not in found[d] for d in range(40, 120))
+
+
 def test_near_duplicates_are_connected_by_bit_distance(spark):
     rnd = random.Random(5)
     prints = [rnd.getrandbits(64) for _ in range(40)]

@@ -21,7 +21,7 @@ from airpulse.session import new_work_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised; texts without letters or a clear language go."""
-    return add_language(docs, learn_languages(docs)).where("not rejected").select(*docs.columns)
+    return add_language(docs, *learn_languages(docs)).where("not rejected").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

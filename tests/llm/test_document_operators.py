@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from airpulse.llm import (byte_bpe, exact_copies, language, mixing, personal_data, quality, repeated_lines,
                           repeated_passages, simhash, vector_search)
@@ -214,6 +215,24 @@ def test_classifiers_reach_held_out_accuracy(spark):
     docs = spark.read.parquet(f"{root}/sf0.1/documents.parquet").select("doc_id", "lang")
     found = language.predicted_languages(spark, f"{root}/sf0.1").where("held_out").join(docs, "doc_id")
     assert found.where("lang = lang_pred").count() > 0.97 * found.count()
+    assert found.where("rejected").count() < 0.03 * found.count()
     labels = spark.read.parquet(f"{root}/sf0.1/labels.parquet")
     scored = quality.document_quality(spark, f"{root}/sf0.1").where("held_out").join(labels, "doc_id")
     assert scored.where("quality = predicted").count() > 0.97 * scored.count()
+
+
+def test_texts_in_a_language_not_learned_are_rejected(spark):
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    docs = spark.read.parquet(f"{root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    docs = docs.where("length(text) > 0")
+    learned = language.learn_languages(docs.where("lang <> 'es' and doc_id % 2 = 0"))
+    found = language.add_language(docs.where("doc_id % 2 = 1"), *learned)
+    share = {r["other"]: r["share"] for r in found.groupBy((found["lang"] == "es").alias("other")).agg(
+        F.avg(found["rejected"].cast("int")).alias("share")).collect()}
+    assert share[True] > 0.85 and share[False] < 0.03
+    rnd = random.Random(6)  # letters without any language, made up for this test
+    junk = [(i, "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz   ", k=rnd.randint(100, 3_000)))) for i in range(200)]
+    found = language.add_language(spark.createDataFrame(junk, "doc_id long, text string"), *learned)
+    assert found.where("rejected").count() > 190

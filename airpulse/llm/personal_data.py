@@ -1,7 +1,7 @@
 """Finding personal data, and terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A term that
-nearly always stands beside one such entity reveals it even where the entity is masked. The
+nearly always shares a document with one such entity reveals it even where that is masked. The
 corpus tells how strongly: the information that a term gives about an entity is compared
 with the information of the entity itself, and terms above a threshold are masked as well.
 """
@@ -25,21 +25,22 @@ TERM = r"[\p{L}\p{N}]++"
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
 
-# Characters on each side of an entity in which a term counts as standing beside it.
+# Characters on each side of an entity that tell its surroundings apart from others.
 REACH = 40
-# Different surroundings in which a term must have been seen beside an entity.
+# Different surroundings of an entity whose documents must have the term.
 MIN_CONTEXTS = 3
 # Share of an entity's information that a term may disclose.
 MAX_DISCLOSURE = 0.9
 
 
-def spans_of(text: Column, pattern: str) -> Column:
+def spans_of(text: Column, pattern: str | Column) -> Column:
     """Start, end and value of each match, in characters from 0, leftmost first."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
     begin = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
     # The text is gap, value, gap, ..., value, gap; their lengths add up to the places.
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
@@ -48,7 +49,7 @@ def spans_of(text: Column, pattern: str) -> Column:
         return F.when(part["value"].isNull(), done).otherwise(
             F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found")))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, begin, add)["found"]).otherwise(nothing)
+    return F.when(F.rlike(text, pattern), F.aggregate(parts, begin, add)["found"]).otherwise(nothing)
 
 
 def _luhn(digits: Column) -> Column:
@@ -77,48 +78,54 @@ def _of_kind(spans: Column, kind: str) -> Column:
         x["value"].alias("value")))
 
 
-def _neighbours(found: DataFrame) -> DataFrame:
-    """``(id, entity, context, term, start, end)`` for whole terms within reach of an entity."""
-    low = F.greatest(F.lit(0), F.col("e.start") - REACH)
-    beside = (found.select("id", "text", "spans", F.explode("spans").alias("e"))
-              .withColumn("low", low)
-              .withColumn("context", F.expr(f"substring(text, low + 1, e.end - low + {REACH})")))
-    terms = beside.select("id", "spans", "low", F.col("e.value").alias("entity"), "context",
-                          F.length("text").alias("length"), F.explode(spans_of(F.lower("context"), TERM)).alias("t"))
-    start, end = F.col("low") + F.col("t.start"), F.col("low") + F.col("t.end")
-    cut_off = ((F.col("t.start") == 0) & (F.col("low") > 0)
-               | (F.col("t.end") == F.length("context")) & (end < F.col("length")))
-    return (terms.withColumn("start", start).withColumn("end", end).where(~cut_off)
-            .where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"])))
-            .select("id", "entity", F.xxhash64("context").alias("context"), F.col("t.value").alias("term"),
-                    "start", "end"))
-
-
-def revealing_terms(beside: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(entity, term)`` where the term discloses the entity beyond the threshold.
-
-    With p(e) the share of all terms that stand beside entity e, and p(e|t) that share
-    among the places of term t, t discloses log p(e|t) - log p(e) of the -log p(e) that e
-    is worth. Copies of the same surroundings count once towards the evidence.
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The text with a space for each span."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    piece = lambda at, upto: F.substring(text, at + 1, F.greatest(upto - at, F.lit(0)))
+    return F.aggregate(spans, start, lambda a, s: F.struct(
+        F.greatest(a["at"], s["end"]).alias("at"),
+        F.concat(a["done"], piece(a["at"], s["start"]), F.lit(" ")).alias("done")),
+        lambda a: F.concat(a["done"], piece(a["at"], F.length(text))))
+
+
+def revealing_terms(held: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(entity, terms)``: the terms that disclose the entity beyond the threshold.
+
+    ``held`` has a row ``(id, entity, context)`` per document and entity in it. With p(e)
+    the share of documents that hold entity e, and p(e|t) that share among the documents
+    with term t, t discloses log p(e|t) - log p(e) of the -log p(e) that e is worth.
+    Copies of the same surroundings count once towards the evidence.
     """
-    pairs = (beside.groupBy("entity", "term")
-             .agg(F.count("*").alias("together"), F.approx_count_distinct("context").alias("contexts"))
+    # An entity with too few surroundings has no term with enough of them.
+    per_entity = (held.groupBy("entity", "context").agg(F.count("*").alias("n"))
+                  .groupBy("entity").agg(F.sum("n").alias("holding"), F.count("*").alias("contexts"))
+                  .where(F.col("contexts") >= MIN_CONTEXTS).select("entity", "holding"))
+    known = held.join(per_entity, "entity").groupBy("id").agg(F.collect_list(F.struct("entity", "context")).alias("held"))
+    # Partial counts keep an entity of very many documents from landing in one task.
+    pairs = (texts.where(F.size("spans") > 0).dropDuplicates(["id"]).join(known, "id")
+             .select("held", F.explode(_terms(_outside(F.col("text"), F.col("spans")))).alias("term"))
+             .select("term", F.inline("held"))
+             .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
+             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
              .where(F.col("contexts") >= MIN_CONTEXTS))
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    counts = words.groupBy("term").agg(F.count("*").alias("places"))
-    total = counts.agg(F.sum("places").alias("all_places"))
-    per_entity = beside.groupBy("entity").agg(F.count("*").alias("near"))
-    p_entity, p_given = F.col("near") / F.col("all_places"), F.least(F.lit(1.0), F.col("together") / F.col("places"))
+    counts = (texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("places")))
+    total = texts.agg(F.count("*").alias("all"))
+    p_entity, p_given = F.col("holding") / F.col("all"), F.least(F.lit(1.0), F.col("together") / F.col("places"))
     return (pairs.join(counts, "term").join(per_entity, "entity").crossJoin(F.broadcast(total))
-            .where(F.log(p_given) - F.log(p_entity) >= -MAX_DISCLOSURE * F.log(p_entity))
-            .select("entity", "term"))
+            .where((p_entity < 1) & (F.log(p_given) - F.log(p_entity) >= -MAX_DISCLOSURE * F.log(p_entity)))
+            .groupBy("entity").agg(F.collect_list("term").alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` plus ``entities`` and ``spans``: arrays of (start, kind, end, value).
 
-    ``entities`` holds what the patterns find, ``spans`` also terms that reveal one of
-    them beside it. Positions count characters from 0, the end exclusive; ``kind`` is an
+    ``entities`` holds what the patterns find, ``spans`` also every place of the terms that
+    reveal one of them. Positions count characters from 0, the end exclusive; ``kind`` is an
     index into ``KINDS``. Null texts count as empty. Rows that repeat an id get the terms
     of each other only if their texts agree. Input columns with these names are replaced.
     """
@@ -126,17 +133,23 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     docs = without(docs, "entities", "spans")
     whole = F.coalesce(F.col(text), F.lit(""))
     key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text"))
-    texts = docs.select(key.alias("id"), whole.alias("text"))
-    found = texts.withColumn("spans", entity_spans(F.col("text"))).where(F.size("spans") > 0)
-    beside = _neighbours(found).checkpoint()
-    terms = (beside.join(revealing_terms(beside, texts), ["entity", "term"])
-             .groupBy("id").agg(F.collect_set(F.struct(
-                 "start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("term").alias("value"))).alias("terms")))
+    texts = docs.select(key.alias("id"), whole.alias("text")).withColumn("spans", entity_spans(F.col("text")))
+    low = F.greatest(F.lit(0), F.col("e.start") - REACH)
+    held = (texts.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("e"))
+            .select("id", F.col("e.value").alias("entity"),
+                    F.xxhash64(F.substring("text", low + 1, F.col("e.end") - low + REACH)).alias("context"))
+            .groupBy("id", "entity").agg(F.min("context").alias("context")).checkpoint())
+    terms = (held.join(revealing_terms(held, texts), "entity")
+             .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    outside = F.filter(spans_of(whole, pattern), lambda t: ~F.exists(
+        "entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    marked = F.transform(_of_kind(outside, "term"), lambda t: t.withField("value", F.lower(t["value"])))
     return (docs.withColumn("entities", entity_spans(whole))
             .join(terms, F.col("id") == key, "left")
             .select(*docs.columns, "entities",
                     F.when(F.col("terms").isNull(), F.col("entities"))
-                    .otherwise(F.array_sort(F.concat("entities", "terms"))).alias("spans")))
+                    .otherwise(F.array_sort(F.concat("entities", marked))).alias("spans")))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

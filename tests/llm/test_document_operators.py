@@ -208,6 +208,18 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[5] == "ip [ip] and 10.0.0.256 card [card] tel [phone]" and masked[7] == texts[7]
 
 
+def test_revealing_terms_go_wherever_they_stand(spark):
+    # All persons and addresses are made up for this test.
+    gap = lambda i: " ".join(f"word{i}x{k}" for k in range(30))
+    texts = [f"Wilburga wrote. {gap(i)} mail w.x@mail.example.org {gap(i + 50)} so says WILBURGA" for i in range(5)]
+    texts += [f"mail nobody {gap(i)}" for i in range(100, 120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r["text"] for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert not any("wilburga" in text.lower() for text in masked)
+    assert all("[email]" in text and "word" in text and "mail" in text for text in masked[:5])
+    assert masked[5:25] == texts[5:25]
+
+
 def test_classifiers_reach_held_out_accuracy(spark):
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

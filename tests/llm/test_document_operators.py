@@ -213,11 +213,13 @@ def test_revealing_terms_go_wherever_they_stand(spark):
     gap = lambda i: " ".join(f"word{i}x{k}" for k in range(30))
     texts = [f"Wilburga wrote. {gap(i)} mail w.x@mail.example.org {gap(i + 50)} so says WILBURGA" for i in range(5)]
     texts += [f"mail nobody {gap(i)}" for i in range(100, 120)]
+    # Three surroundings each are enough, for every one of many addresses.
+    texts += [f"{i}{k} from name{i} at a{i}@mail.example.org" for i in range(600) for k in "abc"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     masked = [r["text"] for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
     assert not any("wilburga" in text.lower() for text in masked)
     assert all("[email]" in text and "word" in text and "mail" in text for text in masked[:5])
-    assert masked[5:25] == texts[5:25]
+    assert not any("name" in text for text in masked[25:]) and masked[5:25] == texts[5:25]
 
 
 def test_classifiers_reach_held_out_accuracy(spark):

@@ -48,7 +48,7 @@ def apply_stages(df: DataFrame, w: WindowSpec, stages: Sequence[Stage]) -> DataF
 
 def series_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    stages: Sequence[Stage], look_back: int, look_ahead: int,
-                   segment: Column | None = None) -> DataFrame:
+                   segment: Column | None = None, counted: Column | None = None) -> DataFrame:
     """Add the columns produced by ``stages`` over each series ``keys`` ordered by ``order``.
 
     Each stage maps a window spec (partitioned and ordered) to new columns. The stages
@@ -57,6 +57,10 @@ def series_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``order`` within a series; ``None`` uses plain per-series windows (for series that
     are already short, such as one device-day). If the frame must not cross segments
     (for example, alerts that reset at midnight), put the segment in ``keys`` instead.
+
+    Stages that skip rows, such as a ``lag`` that ignores nulls, reach further than that.
+    ``counted`` then says which rows they never skip; only those count towards
+    ``look_back`` and ``look_ahead``.
     """
     if segment is None:
         return apply_stages(df, Window.partitionBy(*keys).orderBy(*order), stages)
@@ -65,9 +69,15 @@ def series_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     base_cols = [c for c in df.columns if c != SEGMENT]
     seg = df if had_segment else df.withColumn(SEGMENT, segment)
     w_local = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
-    seg = (seg.withColumn(_POS, F.row_number().over(w_local))
-              .withColumn(_CNT, F.count(F.lit(1)).over(Window.partitionBy(*keys, SEGMENT))))
-    from_end = F.col(_CNT) - F.col(_POS) + 1
+    if counted is None:
+        seg = (seg.withColumn(_POS, F.row_number().over(w_local))
+                  .withColumn(_CNT, F.count(F.lit(1)).over(Window.partitionBy(*keys, SEGMENT))))
+        from_end = F.col(_CNT) - F.col(_POS) + 1
+    else:
+        row = F.when(counted, 1)
+        seg = (seg.withColumn(_POS, F.count(row).over(w_local.rowsBetween(Window.unboundedPreceding, -1)) + 1)
+                  .withColumn(_CNT, F.count(row).over(Window.partitionBy(*keys, SEGMENT))))
+        from_end = F.col(_CNT) - F.col(_POS) + F.when(counted, 1).otherwise(2)
 
     local = apply_stages(seg, w_local, stages)
     new_cols = [c for c in local.columns if c not in seg.columns]

@@ -81,6 +81,16 @@ DEVICE_MODELS = T.StructType([
     T.StructField("released_on", T.DateType()),
 ])
 
+OUTDOOR_AIR = T.StructType([
+    T.StructField("observation_id", T.LongType()),
+    T.StructField("station_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("co2_ppm", T.DoubleType()),
+    T.StructField("temperature_c", T.DoubleType()),
+    T.StructField("wind_speed_ms", T.DoubleType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "co2_readings": CO2_READINGS,
     "raw_messages": RAW_MESSAGES,
@@ -89,6 +99,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sites": SITES,
     "alert_subscriptions": ALERT_SUBSCRIPTIONS,
     "device_models": DEVICE_MODELS,
+    "outdoor_air": OUTDOOR_AIR,
 }
 
 
@@ -127,3 +138,7 @@ def subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "device_models")
+
+
+def outdoor_air(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "outdoor_air")

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("co2_readings", "raw_messages", "devices", "device_changes", "sites",
-          "alert_subscriptions", "device_models")
+          "alert_subscriptions", "device_models", "outdoor_air")
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airpulse.operators.series import SEGMENT
-
 ATTRIBUTES = ("site_id", "model_code", "room", "firmware", "calibration_offset_ppm")
 DEVICE_COLUMNS = ("device_id", "serial", "site_id", "model_code", "room", "firmware",
                   "installed_at", "calibration_offset_ppm")
@@ -43,50 +41,25 @@ def _position(at: str, cid: str) -> Column:
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply a batch of normalised changes to a registry state; idempotent.
 
-    Per device only changes after its current position count. The last of them wins:
-    an upsert sets the five attributes (nulls included) and keeps serial and
-    installation time only if the device existed throughout; a delete leaves a
-    tombstone that remembers the position. A delete that arrives after a newer upsert
-    was already applied does not remove the device, but it still means the device was
-    recreated, so serial and installation time are cleared, as in a merge in time order.
+    Per device the last change counts, and only if it is later than the device's position.
+    An upsert sets the five attributes, nulls included; a delete leaves a tombstone that
+    remembers the position. Serial and installation time come from the first snapshot
+    alone: a device keeps them when it is deleted and created again.
     """
-    positions = state.select("device_id", "applied_at", "applied_id")
-    dated = changes.join(positions, "device_id", "left").withColumn(
-        "_fresh",
-        F.col("applied_at").isNull()
-        | (F.col("changed_at") > F.col("applied_at"))
-        | ((F.col("changed_at") == F.col("applied_at")) & (F.col("change_id") > F.col("applied_id"))))
-    is_del = (F.col("op") == DELETE).cast("int")
-    last = dated.groupBy("device_id").agg(
-        F.max_by(F.when(F.col("_fresh"), F.struct("op", "changed_at", "change_id", *ATTRIBUTES)),
-                 F.when(F.col("_fresh"), _position("changed_at", "change_id"))).alias("_last"),
-        F.max(F.when(F.col("_fresh"), is_del)).alias("_had_delete"),
-        F.max(F.when(~F.col("_fresh"), is_del)).alias("_stale_delete"))
+    last = changes.groupBy("device_id").agg(
+        F.max_by(F.struct("op", "changed_at", "change_id", *ATTRIBUTES), _position("changed_at", "change_id")).alias("_last"))
     joined = state.join(last, "device_id", "full_outer")
-    changed = F.col("_last").isNotNull()
-    is_delete = changed & (F.col("_last.op") == DELETE)
-    no_delete = ((F.coalesce(F.col("_had_delete"), F.lit(0)) == 0)
-                 & (F.coalesce(F.col("_stale_delete"), F.lit(0)) == 0))
-    survived = F.col("deleted").isNotNull() & ~F.col("deleted") & no_delete
-
-    def pick(name: str) -> Column:
-        return (F.when(~changed, F.col(name))
-                .when(is_delete, F.lit(None))
-                .otherwise(F.col(f"_last.{name}"))).alias(name)
-
-    def kept(name: str) -> Column:
-        return (F.when(~changed & (F.coalesce(F.col("_stale_delete"), F.lit(0)) == 0), F.col(name))
-                .when(~changed, F.lit(None))
-                .when(~is_delete & survived, F.col(name))
-                .otherwise(F.lit(None))).alias(name)
+    newer = F.col("_last").isNotNull() & (
+        F.col("applied_at").isNull() | (_position("_last.changed_at", "_last.change_id") > _position("applied_at", "applied_id")))
+
+    def pick(old: str, new: Column) -> Column:
+        return F.when(newer, new).otherwise(F.col(old)).alias(old)
 
+    values = {a: pick(a, F.col(f"_last.{a}")) for a in ATTRIBUTES}
     return joined.select(
-        "device_id", kept("serial"), pick("site_id"), pick("model_code"), pick("room"),
-        pick("firmware"), kept("installed_at"), pick("calibration_offset_ppm"),
-        F.when(changed, F.col("_last.changed_at")).otherwise(F.col("applied_at")).alias("applied_at"),
-        F.when(changed, F.col("_last.change_id")).otherwise(F.col("applied_id")).alias("applied_id"),
-        F.when(changed, is_delete).otherwise(F.col("deleted")).alias("deleted"),
-    )
+        *[values.get(c, F.col(c)) for c in DEVICE_COLUMNS],
+        pick("applied_at", F.col("_last.changed_at")), pick("applied_id", F.col("_last.change_id")),
+        pick("deleted", F.col("_last.op") == DELETE))
 
 
 def current_devices(state: DataFrame) -> DataFrame:
@@ -121,20 +94,14 @@ def registry_history(devices: DataFrame, changes: DataFrame, snapshot_at: Column
                            F.col("valid_to").isNull().alias("is_current"), *ATTRIBUTES)
 
 
-def last_known(df: DataFrame, keys: list[str], order: list[Column], value: str, out: str) -> DataFrame:
-    """Carry the last non-null ``value`` forward along each series, segment by segment.
+def calibration_timeline(devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per device: ``at_first``, its state in the snapshot, and ``later``, its few changes in time order.
 
-    ``df`` holds a ``SEGMENT`` column. Inside a segment a running ``last`` fills the
-    value; rows before the segment's first value take the last value of earlier
-    segments from a table with one row per series and segment.
+    A state says whether the device is ``registered`` and its ``offset``.
     """
-    w_seg = Window.partitionBy(*keys, SEGMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("_local", F.last(value, ignorenulls=True).over(w_seg))
-    seg_last = (df.where(F.col(value).isNotNull()).groupBy(*keys, SEGMENT)
-                .agg(F.max_by(value, F.struct(*order)).alias("_seg_last")))
-    segments = df.select(*keys, SEGMENT).distinct().join(seg_last, [*keys, SEGMENT], "left")
-    w_prev = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    carry = segments.select(*keys, SEGMENT,
-                            F.last("_seg_last", ignorenulls=True).over(w_prev).alias("_carry"))
-    return (local.join(carry, [*keys, SEGMENT], "left")
-            .withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry"))
+    upsert = F.col("op") == UPSERT
+    later = changes.groupBy("device_id").agg(F.array_sort(F.collect_list(F.struct(
+        "changed_at", "change_id", upsert.alias("registered"),
+        F.when(upsert, F.col("calibration_offset_ppm")).alias("offset")))).alias("later"))
+    first = devices.select("device_id", F.struct(F.lit(True).alias("registered"), F.col("calibration_offset_ppm").alias("offset")).alias("at_first"))
+    return first.join(later, "device_id", "full_outer")

@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 from airpulse.functions import time as tf
 from airpulse.operators.alerts import first_rising_alerts
 from airpulse.operators.cleaning import clean_readings, invalid_reason, latest_resends
+from airpulse.operators.registry import current_devices, initial_state, merge_changes, normalise_changes
 from airpulse.operators.series import SEGMENT, with_adaptive_segment
 from airpulse.operators.trend import add_trend
 from airpulse.plans.alerts import ALERT_COLUMNS
 from airpulse.plans.common import clean_series_order
 from airpulse.plans.ingest import parsed_messages
-from airpulse.plans.registry import (RECIPIENT_KEY, device_history_scd2, device_registry_merge,
-                                     notification_outbox)
+from airpulse.plans.registry import RECIPIENT_KEY, device_history_scd2, notification_outbox
 from airpulse.session import new_work_dir
 from airpulse.sources.messages import quarantined_messages, valid_messages
-from airpulse.sources.store import publish, read_if_exists, read_latest
-from airpulse.sources.tables import CO2_READINGS, readings
+from airpulse.sources.store import latest_run, publish, read_if_exists, read_latest
+from airpulse.sources.tables import CO2_READINGS, device_changes, devices, readings
 
 # ---------------------------------------------------------------- fleet alerts
 
@@ -183,10 +183,26 @@ def written_device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       new_work_dir(spark, "device_history")))
 
 
+def run_registry_merge(spark: SparkSession, tables_dir: str, table_dir: str) -> bool:
+    """Merge the change feed into the registry table at ``table_dir``, which starts from the snapshot.
+
+    The table remembers each device's last change, so changes merged before do nothing. A
+    merge without news leaves the table as it is and returns False.
+    """
+    done = latest_run(spark, table_dir)
+    state = initial_state(devices(spark, tables_dir)) if done is None else spark.read.parquet(done)
+    merged = merge_changes(state, normalise_changes(device_changes(spark, tables_dir))).checkpoint()
+    if done is not None and merged.select("device_id", "applied_id").exceptAll(state.select("device_id", "applied_id")).isEmpty():
+        return False
+    publish(merged, table_dir)
+    return True
+
+
 def written_registry_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the device table with all changes merged into it and return it."""
-    return spark.read.parquet(publish(device_registry_merge(spark, tables_dir),
-                                      new_work_dir(spark, "device_registry")))
+    """Merge all changes into a fresh registry table and return its devices."""
+    table_dir = new_work_dir(spark, "device_registry")
+    run_registry_merge(spark, tables_dir, table_dir)
+    return current_devices(read_latest(spark, table_dir))
 
 
 # ---------------------------------------------------------------- notification outbox

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from airpulse.functions import values as vf
 from airpulse.operators.alerts import first_per_group
-from airpulse.operators.registry import (ATTRIBUTES, UPSERT, current_devices, initial_state,
-                                         last_known, merge_changes, normalise_changes,
-                                         registry_history)
-from airpulse.operators.series import SEGMENT, with_adaptive_segment
+from airpulse.operators.registry import (ATTRIBUTES, calibration_timeline, current_devices, initial_state,
+                                         merge_changes, normalise_changes, registry_history)
 from airpulse.plans.alerts import daily_trend, device_trend
 from airpulse.plans.common import CLEAN_SQL, DISTINCT_SQL, distinct_rows
 from airpulse.sources.tables import device_changes, devices, subscriptions
@@ -60,41 +58,21 @@ def registry_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calibrated_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with the calibration offset registered for its device at that moment.
 
-    A point-in-time join written as an as-of fill: registry events and readings share
-    one ordering per device; each reading takes the last registry state at or before
-    it. The fill runs per device and time segment, with the state carried on through a
-    table with one row per device and segment.
+    A device has a handful of changes, so they travel as one sorted array and each reading
+    picks the last one at or before its time. The readings are joined once.
     """
     r = distinct_rows(spark, tables_dir, "device_id", "ts", "co2_ppm").where(vf.has_value("co2_ppm"))
-    changes = _changes(spark, tables_dir)
-    state = F.struct(F.col("_registered").alias("registered"), F.col("_offset").alias("offset"))
-    # The snapshot holds from the start of time: place it before every reading.
-    snap = devices(spark, tables_dir).select(
-        "device_id", F.lit(None).cast("timestamp").alias("ts"), F.lit(-1).alias("_kind"),
-        F.lit(None).cast("long").alias("reading_id"), F.lit(None).cast("double").alias("co2_ppm"),
-        F.lit(True).alias("_registered"), F.col("calibration_offset_ppm").alias("_offset"),
-        F.lit(None).cast("long").alias("_cid"), F.lit(-(2 ** 62)).alias(SEGMENT))
-    events = changes.select(
-        "device_id", F.col("changed_at").alias("ts"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("reading_id"), F.lit(None).cast("double").alias("co2_ppm"),
-        (F.col("op") == UPSERT).alias("_registered"),
-        F.when(F.col("op") == UPSERT, F.col("calibration_offset_ppm")).alias("_offset"),
-        F.col("change_id").alias("_cid"))
-    reads = r.select("device_id", "ts", F.lit(1).alias("_kind"), "reading_id", "co2_ppm",
-                     F.lit(None).cast("boolean").alias("_registered"),
-                     F.lit(None).cast("double").alias("_offset"), F.lit(None).cast("long").alias("_cid"))
-    timed = with_adaptive_segment(events.unionByName(reads), ["device_id"])
-    u = snap.unionByName(timed).withColumns({
-        "_state": F.when(F.col("_kind") <= 0, state),
-        "_t": F.coalesce(F.unix_micros("ts"), F.lit(-(2 ** 62)))})
-    order = [F.col("_t"), F.col("_kind"), F.col("_cid")]
-    filled = last_known(u, ["device_id"], order, "_state", "_in_force").where(F.col("_kind") == 1)
-    registered = F.coalesce(F.col("_in_force.registered"), F.lit(False))
-    offset = F.when(registered, F.col("_in_force.offset"))
-    return filled.select(
-        "reading_id", "device_id", "ts", "co2_ppm", offset.alias("offset_ppm"),
-        registered.alias("registered"),
-        F.when(offset.isNotNull(), F.col("co2_ppm") + offset).otherwise(F.col("co2_ppm")).alias("co2_calibrated"))
+    timeline = calibration_timeline(devices(spark, tables_dir), _changes(spark, tables_dir))
+    # Dealt anew, so that adaptive execution may split a very busy device in the join.
+    timeline = timeline.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    so_far = F.filter("later", lambda change: change["changed_at"] <= F.col("ts"))
+    changed = F.try_element_at(so_far, F.lit(-1))
+    state = F.when(changed.isNotNull(), F.struct(changed["registered"], changed["offset"])).otherwise(F.col("at_first"))
+    out = r.join(timeline, "device_id", "left").withColumn("_state", state)
+    registered = F.coalesce("_state.registered", F.lit(False))
+    offset = F.col("_state.offset")
+    return out.select("reading_id", "device_id", "ts", "co2_ppm", offset.alias("offset_ppm"), registered.alias("registered"),
+                      (F.col("co2_ppm") + F.coalesce(offset, F.lit(0.0))).alias("co2_calibrated"))
 
 
 # ---------------------------------------------------------------- subscriptions
@@ -182,16 +160,15 @@ ch AS (
 
 DEVICE_REGISTRY_MERGE_SQL = "WITH " + CHANGES_SQL + """,
 last AS (
-  SELECT device_id, arg_max(ch, (changed_at, change_id)) AS c, bool_or(op = 'delete') AS had_delete
-  FROM ch GROUP BY 1
+  SELECT device_id, arg_max(ch, (changed_at, change_id)) AS c FROM ch GROUP BY 1
 )
 SELECT coalesce(d.device_id, l.device_id) AS device_id,
-       CASE WHEN l.c IS NULL OR (d.device_id IS NOT NULL AND NOT l.had_delete) THEN d.serial END AS serial,
+       d.serial,
        CASE WHEN l.c IS NULL THEN d.site_id ELSE l.c.site_id END AS site_id,
        CASE WHEN l.c IS NULL THEN d.model_code ELSE l.c.model_code END AS model_code,
        CASE WHEN l.c IS NULL THEN d.room ELSE l.c.room END AS room,
        CASE WHEN l.c IS NULL THEN d.firmware ELSE l.c.firmware END AS firmware,
-       CASE WHEN l.c IS NULL OR (d.device_id IS NOT NULL AND NOT l.had_delete) THEN d.installed_at END AS installed_at,
+       d.installed_at,
        CASE WHEN l.c IS NULL THEN d.calibration_offset_ppm ELSE l.c.calibration_offset_ppm END AS calibration_offset_ppm
 FROM devices d FULL OUTER JOIN last l ON d.device_id = l.device_id
 WHERE l.c IS NULL OR l.c.op = 'upsert'"""

@@ -46,8 +46,9 @@ class DedupWriter:
     """Drop redeliveries and repeated (device, ts) within the lateness bound; rows behind
     the watermark (largest ts of earlier batches minus one hour) go to the late table.
 
-    Late rows whose (device, ts) is already in the output or the late table are not
-    written again, so every input key ends up in exactly one of the two tables.
+    A late reading is set aside even if its key was written before: it may correct the
+    value that was written. Readings in time can only repeat rows from the watermark
+    on, so only those are read again.
     """
 
     def __init__(self, out_dir: str, late_dir: str, commits_dir: str, lateness: dt.timedelta = LATENESS):
@@ -59,29 +60,23 @@ class DedupWriter:
         if commits.committed(batch_id):
             return
         prev_max = commits.max_ts()
-        wm = prev_max - self.lateness if prev_max is not None else None
-        b = batch.select(*DEDUP_COLUMNS).withColumn("day", tf.utc_day("ts")).checkpoint(eager=True)
+        new = (batch.select(*DEDUP_COLUMNS).dropDuplicates(["reading_id"])
+               .withColumn("day", tf.utc_day("ts")).checkpoint(eager=True))
+        ontime, late = new, new.limit(0)
+        if prev_max is not None:
+            watermark = prev_max - self.lateness
+            ontime, late = new.where(F.col("ts") >= F.lit(watermark)), new.where(F.col("ts") < F.lit(watermark))
         first = Window.partitionBy("device_id", "ts").orderBy("received_at", "reading_id")
-        late_cond = F.col("ts") < F.lit(wm) if wm is not None else F.lit(False)
-        b = b.dropDuplicates(["reading_id"]).withColumn("_late", late_cond)
-        b = b.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+        ontime = ontime.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
         written = read_committed(spark, self.out_dir, commits)
-        late_written = read_committed(spark, self.late_dir, commits)
-        ontime = b.where(~F.col("_late")).drop("_late")
-        late = b.where(F.col("_late")).drop("_late")
         if written is not None:
-            recent = written.where(F.col("day") >= F.lit(wm.date())) if wm is not None else written
-            ontime = (ontime.join(recent.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
-                      .join(recent.select("reading_id"), "reading_id", "left_anti"))
-            # Joining on day as well lets dynamic partition pruning read only the days the
-            # late rows fall in.
-            late = late.join(written.select("device_id", "ts", "day"), ["device_id", "ts", "day"], "left_anti")
-        if late_written is not None:
-            late = late.join(late_written.select("device_id", "ts", "day"), ["device_id", "ts", "day"],
-                             "left_anti")
+            if prev_max is not None:
+                written = written.where((F.col("day") >= F.lit(watermark.date())) & (F.col("ts") >= F.lit(watermark)))
+            ontime = (ontime.join(written.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
+                      .join(written.select("reading_id"), "reading_id", "left_anti"))
         ontime.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(self.out_dir, batch_id))
         late.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(self.late_dir, batch_id))
-        commits.commit(batch_id, b.agg(F.max("ts")).first()[0])
+        commits.commit(batch_id, new.agg(F.max("ts")).first()[0])
 
 
 # ---------------------------------------------------------------- device status

@@ -313,7 +313,28 @@ def test_registry_merge_in_any_arrival_order_equals_time_order(spark):
     streamed = current_devices(state)
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
     got = {r.device_id: r for r in batch.collect()}
-    assert got[1].serial is None and got[1].site_id == 11 and got[2].serial == "AQ-2" and got[3].serial is None
+    assert got[1].serial == "AQ-1" and got[1].site_id == 11 and got[2].serial == "AQ-2" and got[3].serial is None
+
+
+def test_registry_merge_repeated_on_its_table_changes_nothing(spark, sf0001):
+    from airpulse.sources.store import latest_run
+    table = os.path.join(scratch(), "registry")
+    assert jobs.run_registry_merge(spark, sf0001, table)
+    before = latest_run(spark, table)
+    assert not jobs.run_registry_merge(spark, sf0001, table) and latest_run(spark, table) == before
+
+
+def test_late_resend_goes_to_the_late_table(spark):
+    from airpulse.streaming.micro_batch import DedupWriter
+    base, t = scratch(), dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+    write = DedupWriter(f"{base}/out", f"{base}/late", f"{base}/commits")
+    hours = lambda *rows: literal_table(spark, [(i, 1, t + dt.timedelta(hours=h), v, t + dt.timedelta(hours=a)) for i, h, v, a in rows],
+                                        "reading_id long, device_id long, ts timestamp, co2_ppm double, received_at timestamp")
+    write(hours((1, 0, 500.0, 0), (2, 3, 510.0, 3), (2, 3, 510.0, 3), (3, 3, 511.0, 3)), 0)
+    write(hours((4, 0, 501.0, 4), (2, 3, 510.0, 4), (5, 3, 512.0, 4), (6, 4, 520.0, 4)), 1)
+    write(hours((4, 0, 501.0, 4)), 1)  # a batch that was written before is skipped
+    ids = lambda name: sorted(r["reading_id"] for r in spark.read.parquet(f"{base}/{name}").collect())
+    assert ids("out") == [1, 2, 6] and ids("late") == [4]
 
 
 def test_rolling_max_count_equals_sliding_range_frame(spark):

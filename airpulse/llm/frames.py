@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,11 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def add_text_columns(docs: DataFrame, text: str, fields: list[T.StructField],
                      build: Callable[[], TextFunction]) -> DataFrame:
     """``docs`` plus columns computed from whole texts in Arrow batches.

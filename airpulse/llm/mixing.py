@@ -134,10 +134,10 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS
                      "source_size", "target", "repeats", "last")
              # Dealt anew, so that adaptive execution may split a very common length below.
              .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    times = F.col("repeats") + F.coalesce((turn <= F.col("last")).cast("int"), F.lit(0))
-    return (docs.withColumn("size", size)
-            .join(rules, F.col(source).eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
-            .select(*docs.columns, "size", "source_size", "target", times.alias("times")))
+    times = F.col("repeats") + F.coalesce((F.col("turn") <= F.col("last")).cast("int"), F.lit(0))
+    rows = docs.select(F.struct("*").alias("_row"), size.alias("size"), F.col(source).alias("source"), turn.alias("turn"))
+    return (rows.join(rules, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+            .select("_row.*", "size", "source_size", "target", times.alias("times")))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpulse.llm.frames import documents, without
+from airpulse.llm.frames import documents, with_value, without
 from airpulse.session import checkpoint_root
 
 # A match starts where the last one ended or where the run of its characters starts; this
@@ -29,6 +29,8 @@ KINDS = ("email", "ip", "card", "phone", "term")
 REACH = 40
 # Different surroundings of an entity whose documents must have the term.
 MIN_CONTEXTS = 3
+# Matches gathered at a time; growing one list by all matches of a text would copy it each time.
+MATCHES_TOGETHER = 256
 # Share of an entity's information that a term may disclose.
 MAX_DISCLOSURE = 0.9
 
@@ -37,7 +39,7 @@ def spans_of(text: Column, pattern: str | Column) -> Column:
     """Start, end and value of each match, in characters from 0, leftmost first."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    begin = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
+    from_place = lambda at, found: F.struct(at.alias("at"), found.alias("found"))
     # The text is gap, value, gap, ..., value, gap; their lengths add up to the places.
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
@@ -46,10 +48,19 @@ def spans_of(text: Column, pattern: str | Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["value"])
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.when(part["value"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found")))
+        return F.when(part["value"].isNull(), done).otherwise(from_place(end, F.concat(done["found"], F.array(span))))
 
-    return F.when(F.rlike(text, pattern), F.aggregate(parts, begin, add)["found"]).otherwise(nothing)
+    def add_block(done: Column, block: Column) -> Column:
+        return with_value(F.aggregate(block, from_place(done["at"], nothing), add),
+                          lambda more: from_place(more["at"], F.concat(done["found"], F.array(more["found"]))))
+
+    def all_spans(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(MATCHES_TOGETHER)),
+                             lambda first: F.slice(parts, first, MATCHES_TOGETHER))
+        start = from_place(F.lit(0), F.array().cast("array<array<struct<start:int,end:int,value:string>>>"))
+        return F.flatten(F.aggregate(blocks, start, add_block)["found"])
+
+    return F.when(F.rlike(text, pattern), with_value(parts, all_spans)).otherwise(nothing)
 
 
 def _luhn(digits: Column) -> Column:
@@ -92,10 +103,11 @@ def _outside(text: Column, spans: Column) -> Column:
         lambda a: F.concat(a["done"], piece(a["at"], F.length(text))))
 
 
-def revealing_terms(held: DataFrame, texts: DataFrame) -> DataFrame:
+def revealing_terms(held: DataFrame, found: DataFrame, texts: DataFrame, min_contexts: int) -> DataFrame:
     """``(entity, terms)``: the terms that disclose the entity beyond the threshold.
 
-    ``held`` has a row ``(id, entity, context)`` per document and entity in it. With p(e)
+    ``held`` has a row ``(id, entity, context)`` per document and entity in it, ``found`` one
+    ``(id, text, spans)`` per document with entities, ``texts`` all documents. With p(e)
     the share of documents that hold entity e, and p(e|t) that share among the documents
     with term t, t discloses log p(e|t) - log p(e) of the -log p(e) that e is worth.
     Copies of the same surroundings count once towards the evidence.
@@ -103,15 +115,15 @@ def revealing_terms(held: DataFrame, texts: DataFrame) -> DataFrame:
     # An entity with too few surroundings has no term with enough of them.
     per_entity = (held.groupBy("entity", "context").agg(F.count("*").alias("n"))
                   .groupBy("entity").agg(F.sum("n").alias("holding"), F.count("*").alias("contexts"))
-                  .where(F.col("contexts") >= MIN_CONTEXTS).select("entity", "holding"))
+                  .where(F.col("contexts") >= min_contexts).select("entity", "holding"))
     known = held.join(per_entity, "entity").groupBy("id").agg(F.collect_list(F.struct("entity", "context")).alias("held"))
     # Partial counts keep an entity of very many documents from landing in one task.
-    pairs = (texts.where(F.size("spans") > 0).dropDuplicates(["id"]).join(known, "id")
+    pairs = (found.dropDuplicates(["id"]).join(known, "id")
              .select("held", F.explode(_terms(_outside(F.col("text"), F.col("spans")))).alias("term"))
              .select("term", F.inline("held"))
              .groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
              .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-             .where(F.col("contexts") >= MIN_CONTEXTS))
+             .where(F.col("contexts") >= min_contexts))
     counts = (texts.select(F.explode(_terms(F.col("text"))).alias("term"))
               .groupBy("term").agg(F.count("*").alias("places")))
     total = texts.agg(F.count("*").alias("all"))
@@ -121,34 +133,40 @@ def revealing_terms(held: DataFrame, texts: DataFrame) -> DataFrame:
             .groupBy("entity").agg(F.collect_list("term").alias("terms")))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                       min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """``docs`` plus ``entities`` and ``spans``: arrays of (start, kind, end, value).
 
     ``entities`` holds what the patterns find, ``spans`` also every place of the terms that
-    reveal one of them. Positions count characters from 0, the end exclusive; ``kind`` is an
-    index into ``KINDS``. Null texts count as empty. Rows that repeat an id get the terms
-    of each other only if their texts agree. Input columns with these names are replaced.
+    reveal one of them. A term counts as evidence once it stands with the entity in
+    ``min_contexts`` different surroundings; with fewer, the terms around it stay. Positions
+    count characters from 0, the end exclusive; ``kind`` is an index into ``KINDS``. Null
+    texts count as empty. Rows that repeat an id get the terms of each other only if
+    their texts agree. Input columns with these names are replaced.
     """
     checkpoint_root(docs.sparkSession)
     docs = without(docs, "entities", "spans")
-    whole = F.coalesce(F.col(text), F.lit(""))
-    key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text"))
-    texts = docs.select(key.alias("id"), whole.alias("text")).withColumn("spans", entity_spans(F.col("text")))
+    whole = F.coalesce(F.col(f"_row.{text}"), F.lit(""))
+    key = F.struct(F.col(f"_row.{doc_id}").alias("doc_id"), F.xxhash64(whole).alias("text"))
+    rows = docs.select(F.struct("*").alias("_row")).select("_row", key.alias("id"))
+    texts = rows.select("id", whole.alias("text"))
+    # The few documents with entities are set aside, so the patterns are matched once.
+    found = texts.withColumn("spans", entity_spans(F.col("text"))).where(F.size("spans") > 0).checkpoint()
     low = F.greatest(F.lit(0), F.col("e.start") - REACH)
-    held = (texts.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("e"))
+    held = (found.select("id", "text", F.explode("spans").alias("e"))
             .select("id", F.col("e.value").alias("entity"),
                     F.xxhash64(F.substring("text", low + 1, F.col("e.end") - low + REACH)).alias("context"))
             .groupBy("id", "entity").agg(F.min("context").alias("context")).checkpoint())
-    terms = (held.join(revealing_terms(held, texts), "entity")
+    terms = (held.join(revealing_terms(held, found, texts, min_contexts), "entity")
              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")))
+    known = found.select("id", "spans").dropDuplicates(["id"]).join(terms, "id", "left")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     outside = F.filter(spans_of(whole, pattern), lambda t: ~F.exists(
         "entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     marked = F.transform(_of_kind(outside, "term"), lambda t: t.withField("value", F.lower(t["value"])))
-    return (docs.withColumn("entities", entity_spans(whole))
-            .join(terms, F.col("id") == key, "left")
-            .select(*docs.columns, "entities",
-                    F.when(F.col("terms").isNull(), F.col("entities"))
+    none = F.array().cast(found.schema["spans"].dataType)
+    return (rows.join(known, "id", "left").withColumn("entities", F.coalesce("spans", none))
+            .select("_row.*", "entities", F.when(F.col("terms").isNull(), F.col("entities"))
                     .otherwise(F.array_sort(F.concat("entities", marked))).alias("spans")))
 
 

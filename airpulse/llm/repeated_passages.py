@@ -185,7 +185,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, text: str = "text", doc_id
     ``window`` words that also starts in a document with a smaller id is removed; windows
     are judged on the input. ``kept_text`` joins the other words by one space. Null texts
     have no words. ``doc_id`` is an integer that names one text: rows may repeat it with
-    the same text, and each is treated alike. Rows with a null id neither lose words nor
+    the same text, and each is treated alike. If rows give one id different texts, each
+    also loses the words at the places found in the others, as far as it has them. Rows with a null id neither lose words nor
     cause removals. Input columns with the names of new columns are replaced.
     """
     docs = without(docs, "n_words", "n_removed", "kept_text")
@@ -207,6 +208,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, text: str = "text", doc_id
                 if starts:
                     edge = np.zeros(total + 1, np.int32)
                     at = np.frombuffer(b"".join(starts), "<i4")
+                    at = at[at <= total - window]
                     np.add.at(edge, at, 1)
                     np.add.at(edge, at + window, -1)
                     stays = np.cumsum(edge[:-1]) == 0

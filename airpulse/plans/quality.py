@@ -129,10 +129,9 @@ def devices_never_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings from device ids that are not in the registry, per device id."""
-    r = distinct_rows(spark, tables_dir, "device_id", "ts")
-    orphans = r.join(devices(spark, tables_dir).select("device_id"), "device_id", "left_anti")
-    return orphans.groupBy("device_id").agg(
+    per_device = distinct_rows(spark, tables_dir, "device_id", "ts").groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return per_device.join(devices(spark, tables_dir).select("device_id"), "device_id", "left_anti")
 
 
 def superseded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,14 +168,14 @@ def resend_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def firmware_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of unusable readings per device model and firmware."""
-    r = distinct_rows(spark, tables_dir, "device_id", "co2_ppm", "status")
-    joined = r.join(devices(spark, tables_dir).select("device_id", "model_code", "firmware"), "device_id")
     status = _norm_status()
     unusable = (~vf.in_range("co2_ppm")) | F.coalesce(
         (status == "sensor_error") | status.startswith("err"), F.lit(False))
-    out = joined.groupBy("model_code", "firmware").agg(
-        F.count(F.lit(1)).alias("readings"), _count_if(unusable).alias("unusable"),
-        F.countDistinct("device_id").alias("devices"))
+    per_device = distinct_rows(spark, tables_dir, "device_id", "co2_ppm", "status").groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"), _count_if(unusable).alias("unusable"))
+    out = (per_device.join(devices(spark, tables_dir).select("device_id", "model_code", "firmware"), "device_id")
+           .groupBy("model_code", "firmware")
+           .agg(F.sum("readings").alias("readings"), F.sum("unusable").alias("unusable"), F.count(F.lit(1)).alias("devices")))
     return out.select("model_code", "firmware", "readings", "unusable",
                       (F.col("unusable") / F.col("readings")).alias("unusable_share"), "devices")
 

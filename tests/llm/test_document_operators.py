@@ -50,12 +50,13 @@ def test_empty_tables_give_empty_results(spark):
     assert vector_search.top_products(vectors, vectors["vec_id"] == 0).count() == 0
 
 
-def test_longest_of_equal_texts_stays(docs, rows):
+@pytest.mark.parametrize("split_above", [1, 3, 100])
+def test_longest_of_equal_texts_stays(docs, rows, split_above):
     bare = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
     best = {}
     for i, t, *_ in rows:
         best[bare(t)] = min(best.get(bare(t), (1, 0)), (-len(t or ""), i))
-    found = exact_copies.mark_copies(docs).collect()
+    found = exact_copies.mark_copies(docs, split_above=split_above).collect()
     assert len(found) == len(rows)
     texts = {i: t for i, t, *_ in rows}
     for r in found:

@@ -51,7 +51,7 @@ class SortedLists:
         depth, step = 0, FIRST_DEPTH if len(dims) else n
         while depth < n:
             upto = min(n, depth + step)
-            if upto * len(dims) >= n or not len(dims):  # most are read by now; read the rest in order
+            if not len(dims) or 2 * np.count_nonzero(scored) > n:  # most vectors are met by now; read the rest in order
                 seen[:], upto = True, n
             else:
                 seen[self.lists[dims[rising], depth:upto]] = True

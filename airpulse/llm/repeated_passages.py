@@ -25,6 +25,8 @@ WORDS_REMEMBERED = 300_000
 ANCHOR_WORDS = 8
 # Windows that a task gathers before it sends them on: about 100 MB while sorted.
 WINDOWS_TOGETHER = 2_000_000
+# Text per bucket, about two and a half million windows: larger tables get more buckets, not larger ones.
+BUCKET_CHARS = 16_000_000
 
 BLOCK = "bucket int, hashes binary, open binary, settled binary"
 
@@ -107,11 +109,12 @@ def _later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
-def _blocks(found: list) -> Iterator[tuple]:
-    """One row per bucket: hashes of windows still open, and places settled already.
+def _blocks(found: list, buckets: int) -> Iterator[tuple]:
+    """Hashes and places of windows still open, by bucket, and places settled already.
 
     A window of which these documents hold an earlier copy is settled here. So a passage
-    that a third of all documents share is sent once from each group of documents.
+    that a third of all documents share is sent once from each group of documents. Settled
+    places need no comparison and go to a bucket that their document names.
     """
     found.sort(key=lambda x: x[0])
     docs = np.repeat([d for d, _, _ in found], [len(h) for _, h, _ in found]).astype(np.int64)
@@ -120,6 +123,7 @@ def _blocks(found: list) -> Iterator[tuple]:
     bucket = np.concatenate([b for _, _, b in found])
     found.clear()
     settled = _later(hashes, docs)
+    bucket[settled] = docs[settled] % buckets
     order = np.argsort(bucket, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         is_open, done = part[~settled[part]], part[settled[part]]
@@ -139,7 +143,8 @@ def repeated_starts(docs: DataFrame, text: str, doc_id: str, window: int) -> Dat
 
     A document can have several rows, one per bucket of hashes.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    characters = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-characters // BUCKET_CHARS))
     sent = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("open", pa.binary()), ("settled", pa.binary())])
     answer = pa.schema([("doc_id", pa.int64()), ("starts", pa.binary())])
 
@@ -153,10 +158,10 @@ def repeated_starts(docs: DataFrame, text: str, doc_id: str, window: int) -> Dat
                     found.append((key, hashes, (anchors % np.uint64(buckets)).astype(np.int32)))
                     waiting += len(hashes)
                 if waiting >= WINDOWS_TOGETHER:
-                    yield from _batches(_blocks(found), sent)
+                    yield from _batches(_blocks(found, buckets), sent)
                     waiting = 0
         if found:
-            yield from _batches(_blocks(found), sent)
+            yield from _batches(_blocks(found, buckets), sent)
 
     def settle(table: pa.Table) -> pa.Table:
         rows = [c.to_pylist() for c in (table["hashes"], table["open"], table["settled"])]

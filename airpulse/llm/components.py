@@ -13,7 +13,9 @@ def _hang(edges: DataFrame, both_ways: bool) -> DataFrame:
     near = edges
     if both_ways:
         near = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = near.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    # Dealt anew, so that adaptive execution may split a node with very many neighbours in the join.
+    low = (near.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+           .repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     moved = near.join(low, "a")
     if both_ways:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()

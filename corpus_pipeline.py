@@ -25,22 +25,33 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts.
+
+    Null and empty texts are equal, so one of them stays; so does one of repeated rows.
+    """
     return drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group whose fingerprints of four-word shingles differ in four bits at most."""
+    """One document of each group whose fingerprints of four-word shingles differ in four bits at most.
+
+    Texts without words form one group. Rows that repeat an id stay or go together; those
+    without an id stay.
+    """
     return drop_near_duplicates(docs, shingle=4, radius=4)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sources in their target proportions; a document can appear up to three times."""
+    """Sources in their target proportions; a document can appear up to three times.
+
+    A missing source counts as one of its own. Texts without words take up no budget.
+    Rows that repeat an id are taken equally often.
+    """
     return take_mix(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each document, ready for training."""
+    """The token ids of each row, ready for training; null and empty texts have none."""
     return encode_documents(docs).select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 

@@ -147,6 +147,17 @@ def range_windows(df: DataFrame, keys: Sequence[str], ts: str, stage: Stage, spa
 SEGMENT_ROWS_CONF = "airpulse.series.segmentRows"
 DEFAULT_SEGMENT_ROWS = 2_000_000
 MAX_SPLITS_PER_DAY = 288  # never shorter than five minutes
+MAX_SPLITS_PER_BLOCK = 16
+
+
+def _busy_series(df: DataFrame, keys: Sequence[str], ts: str, target_rows: int | None, burst_factor: float,
+                 most: int, per_day: float = 1) -> DataFrame:
+    """``keys`` and ``_splits`` of the few series for which one ``per_day``-th of a day is too much."""
+    if target_rows is None:
+        target_rows = int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
+    rows = F.count(F.lit(1)) / F.greatest(F.approx_count_distinct(tf.day_bucket(ts)), F.lit(1))
+    splits = F.least(F.lit(most), F.ceil(rows * F.lit(burst_factor) / F.lit(float(target_rows * per_day))))
+    return df.groupBy(*keys).agg(splits.cast("long").alias("_splits")).where(F.col("_splits") > 1)
 
 
 def with_adaptive_segment(df: DataFrame, keys: Sequence[str], ts: str = "ts",
@@ -163,11 +174,7 @@ def with_adaptive_segment(df: DataFrame, keys: Sequence[str], ts: str = "ts",
     broadcast. ``target_rows`` defaults to the session setting
     ``airpulse.series.segmentRows``.
     """
-    if target_rows is None:
-        target_rows = int(df.sparkSession.conf.get(SEGMENT_ROWS_CONF, str(DEFAULT_SEGMENT_ROWS)))
-    per_day = F.count(F.lit(1)) / F.greatest(F.approx_count_distinct(tf.day_bucket(ts)), F.lit(1))
-    splits = F.least(F.lit(MAX_SPLITS_PER_DAY), F.ceil(per_day * F.lit(burst_factor) / F.lit(float(target_rows))))
-    hot = df.groupBy(*keys).agg(splits.cast("long").alias("_splits")).where(F.col("_splits") > 1)
+    hot = _busy_series(df, keys, ts, target_rows, burst_factor, MAX_SPLITS_PER_DAY)
     out = df.join(F.broadcast(hot), list(keys), "left")
     bucket = F.lit(tf.MICROS_PER_DAY) / F.coalesce(F.col("_splits"), F.lit(1))
     return (out.withColumn(SEGMENT, F.floor(tf.epoch_micros(ts) / bucket).cast("long"))
@@ -176,7 +183,8 @@ def with_adaptive_segment(df: DataFrame, keys: Sequence[str], ts: str = "ts",
 
 def rolling_max_count(df: DataFrame, keys: Sequence[str], ts: str, value: str, span_micros: int,
                       block_micros: int, prepare: Callable[[DataFrame], DataFrame] | None = None,
-                      max_name: str = "rolling_max", count_name: str = "rolling_count") -> DataFrame:
+                      max_name: str = "rolling_max", count_name: str = "rolling_count",
+                      target_rows: int | None = None, burst_factor: float = 4.0) -> DataFrame:
     """Max and count of ``value`` over ``(ts - span, ts]`` per series, in linear time.
 
     A sliding RANGE frame re-evaluates ``max`` as rows leave it, costing the frame size
@@ -187,15 +195,21 @@ def rolling_max_count(df: DataFrame, keys: Sequence[str], ts: str, value: str, s
     aggregated from the end (reverse running aggregate). Readings and copies share one
     (series, block) partitioning; ``prepare`` may filter both (for example de-duplicate
     within ``keys`` + ``SEGMENT`` + ``_copy``) without another shuffle.
+
+    A series with more than ``target_rows / burst_factor`` rows per block gets blocks of a
+    half, a quarter, an eighth or a sixteenth of ``block_micros``, as
+    ``with_adaptive_segment`` shortens its segments.
     """
-    if span_micros % block_micros:
-        raise ValueError("span must be a whole number of blocks")
-    k = span_micros // block_micros
-    us = F.unix_micros(F.col(ts))
-    base = df.withColumn("_us", us)
+    if span_micros % block_micros or block_micros % MAX_SPLITS_PER_BLOCK:
+        raise ValueError(f"span must be whole blocks, and a block {MAX_SPLITS_PER_BLOCK} whole parts")
+    busy = _busy_series(df, keys, ts, target_rows, burst_factor, MAX_SPLITS_PER_BLOCK,
+                        tf.MICROS_PER_DAY / block_micros)
+    parts = F.pow(F.lit(2), F.ceil(F.log2(F.coalesce(F.col("_splits"), F.lit(1)))))
+    base = (df.join(F.broadcast(busy), list(keys), "left").withColumn("_us", F.unix_micros(F.col(ts)))
+            .withColumn("_block", (F.lit(block_micros) / parts).cast("long")).drop("_splits"))
     own = base.withColumns({"_t": F.col("_us"), "_copy": F.lit(False)})
     copy = base.withColumns({"_t": F.col("_us") + F.lit(span_micros), "_copy": F.lit(True)})
-    spread = own.unionByName(copy).withColumn(SEGMENT, F.floor(F.col("_t") / F.lit(block_micros)))
+    spread = own.unionByName(copy).withColumn(SEGMENT, F.col("_t") - F.pmod("_t", "_block"))
     if prepare is not None:
         spread = prepare(spread)
     part = Window.partitionBy(*keys, SEGMENT).orderBy("_t")
@@ -209,7 +223,8 @@ def rolling_max_count(df: DataFrame, keys: Sequence[str], ts: str, value: str, s
         "_c_max": F.max(v_copy).over(after), "_c_n": F.count(v_copy).over(after)})
     blocks = (spread.where(~F.col("_copy")).groupBy(*keys, SEGMENT)
               .agg(F.max(value).alias("_bmax"), F.count(F.lit(1)).alias("_bn")))
-    between = Window.partitionBy(*keys).orderBy(SEGMENT).rangeBetween(-(k - 1), -1)
+    # Blocks are named by their start; the one a whole span back is the tail's.
+    between = Window.partitionBy(*keys).orderBy(SEGMENT).rangeBetween(-(span_micros - 1), -1)
     blocks = blocks.select(*keys, SEGMENT, F.max("_bmax").over(between).alias("_b_max"),
                            F.sum("_bn").over(between).alias("_b_n"))
     out = rows.where(~F.col("_copy")).join(blocks, [*keys, SEGMENT], "left")

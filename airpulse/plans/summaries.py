@@ -63,7 +63,7 @@ def rolling_24h_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest valid value and reading count of the same device over the preceding 24 hours.
 
     Computed in linear time from hourly blocks (``operators.series.rolling_max_count``);
-    each task holds one device-hour.
+    each task holds one device-hour, or a part of it for a very busy device.
     """
     raw = readings(spark, tables_dir).select("reading_id", "device_id", "ts", "co2_ppm", "received_at")
 

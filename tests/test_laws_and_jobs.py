@@ -10,6 +10,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -337,7 +338,8 @@ def test_late_resend_goes_to_the_late_table(spark):
     assert ids("out") == [1, 2, 6] and ids("late") == [4]
 
 
-def test_rolling_max_count_equals_sliding_range_frame(spark):
+@pytest.mark.parametrize("target_rows", [None, 4, 1])  # blocks of an hour, a quarter and a sixteenth of it
+def test_rolling_max_count_equals_sliding_range_frame(spark, target_rows):
     from airpulse.operators.series import rolling_max_count
     rng = np.random.default_rng(11)
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -346,7 +348,8 @@ def test_rolling_max_count_equals_sliding_range_frame(spark):
                                rng.uniform(300, 3000, 600))]
     df = literal_table(spark, rows, "device int, ts timestamp, v double").dropDuplicates(["device", "ts"])
     day, hour = 86_400_000_000, 3_600_000_000
-    got = rolling_max_count(df, ["device"], "ts", "v", day, hour, max_name="mx", count_name="n").toPandas()
+    got = rolling_max_count(df, ["device"], "ts", "v", day, hour, max_name="mx", count_name="n",
+                            target_rows=target_rows).toPandas()
     w = Window.partitionBy("device").orderBy(F.unix_micros("ts")).rangeBetween(-(day - 1), 0)
     exp = df.withColumns({"mx": F.max("v").over(w), "n": F.count(F.lit(1)).over(w)}).toPandas()
     m = got.merge(exp, on=["device", "ts"], suffixes=("_g", "_e"))

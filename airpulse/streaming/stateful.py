@@ -1,7 +1,7 @@
 """Per-device stateful stream operators (``applyInPandasWithState``).
 
 First rising alert: each device keeps its pending readings (event time not yet behind
-the watermark) and the last five final readings. Readings are released in event-time
+the watermark) and the last final readings. Readings are released in event-time
 order as the watermark passes them; a row is decided once the rows its frame needs are
 final (two successors for the centred frame, none for the trailing frame). The first
 qualifying row is emitted once and the device then keeps only its ``alerted`` flag.
@@ -25,80 +25,66 @@ from airpulse.streaming.readers import LATENESS
 
 ALERT_SCHEMA = ("device_id long, ts timestamp, reading_id long, co2_ppm double, "
                 "avg_window_co2_ppm double, avg_slope double")
-ALERT_STATE = ("alerted boolean, p_ts array<long>, p_id array<long>, p_v array<double>, "
-               "t_ts array<long>, t_id array<long>, t_v array<double>, t_d array<double>, n long")
-TAIL = 6
+ALERT_STATE = "alerted boolean, ts array<long>, reading_id array<long>, co2_ppm array<double>, final int"
 
 
-def _nan_to_none(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
+def _micros(times: pd.Series) -> np.ndarray:
+    return times.astype("datetime64[us]").astype("int64").to_numpy()
 
 
-def _mean(values):
-    vals = [v for v in values if v is not None]
-    return sum(vals) / len(vals) if vals else None
+def _frame_means(values: np.ndarray, rows: np.ndarray, before: int, after: int) -> np.ndarray:
+    """Mean of the non-null values from ``before`` rows back to ``after`` rows ahead, for these rows."""
+    at = rows + np.arange(-before, after + 1)[:, None]
+    frame = np.where((at >= 0) & (at < len(values)), values[np.clip(at, 0, len(values) - 1)], np.nan)
+    there = ~np.isnan(frame)
+    count = there.sum(axis=0)
+    return np.where(count > 0, np.where(there, frame, 0).sum(axis=0) / np.maximum(count, 1), np.nan)
 
 
 def alert_state_fn(threshold: float, before: int, after: int):
-    """Build the per-device function for a row frame ``[-before, after]``."""
+    """Build the per-device function for a row frame ``[-before, after]``.
 
-    def decide(tail, j):
-        """Frame values of tail row ``j`` (index into tail) given its final neighbours."""
-        lo, hi = max(0, j - before), min(len(tail) - 1, j + after)
-        frame = tail[lo:hi + 1]
-        return _mean([r[2] for r in frame]), _mean([r[3] for r in frame])
+    A device's rows are arrays in time order: the last final ones that frames still reach,
+    then those the watermark has not passed. Of rows with the same time, the one that
+    arrived first counts; rows behind the watermark are late and do not count.
+    """
+    context = before + after + 1  # one more for the difference to the row before a frame
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = int(key[0])
-        if state.exists:
-            (alerted, p_ts, p_id, p_v, t_ts, t_id, t_v, t_d, n) = state.get
-        else:
-            alerted, p_ts, p_id, p_v, t_ts, t_id, t_v, t_d, n = False, [], [], [], [], [], [], [], 0
+        alerted, ts, ids, values, final = state.get if state.exists else (False, [], [], [], 0)
+        new = [pdf for pdf in pdfs if not alerted]
         if alerted:
-            for _ in pdfs:
-                pass
             return
-        wm = state.getCurrentWatermarkMs() * 1000
-        pending = {int(t): (int(i), _nan_to_none(v)) for t, i, v in zip(p_ts or [], p_id or [], p_v or [])}
-        tail = [(int(a), int(b), _nan_to_none(c), _nan_to_none(d))
-                for a, b, c, d in zip(t_ts or [], t_id or [], t_v or [], t_d or [])]
-        last_final = tail[-1][0] if tail else None
-        for pdf in pdfs:
-            us = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
-            order = np.lexsort((pdf["reading_id"].to_numpy(), pdf["received_at"].astype("datetime64[us]")
-                                .astype("int64").to_numpy()))
-            for k in order:
-                t = int(us[k])
-                if t < wm or (last_final is not None and t <= last_final) or t in pending:
-                    continue  # late, or a repeat of an already counted (device, ts)
-                pending[t] = (int(pdf["reading_id"].iat[k]), _nan_to_none(pdf["co2_ppm"].iat[k]))
-        out = []
-        for t in sorted(x for x in pending if x < wm):
-            rid, v = pending.pop(t)
-            prev = tail[-1][2] if tail else None
-            delta = v - prev if (v is not None and prev is not None) else None
-            tail.append((t, rid, v, delta))
-            n += 1
-            j = len(tail) - 1 - after  # the newest row whose successors are all final
-            if j >= 0 and not alerted:
-                lvl, slope = decide(tail, j)
-                if lvl is not None and slope is not None and lvl > threshold and slope > 0:
-                    r = tail[j]
-                    out.append((device, pd.Timestamp(r[0], unit="us"), r[1], r[2], lvl, slope))
-                    alerted = True
-            tail = tail[-TAIL:]
-        if alerted:
-            state.update((True, [], [], [], [], [], [], [], n))
-        else:
-            keys = sorted(pending)
-            state.update((False, keys, [pending[k][0] for k in keys], [pending[k][1] for k in keys],
-                          [r[0] for r in tail], [r[1] for r in tail], [r[2] for r in tail],
-                          [r[3] for r in tail], n))
-            if keys:
-                state.setTimeoutTimestamp(keys[0] // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=["device_id", "ts", "reading_id", "co2_ppm",
-                                             "avg_window_co2_ppm", "avg_slope"])
+        watermark = state.getCurrentWatermarkMs() * 1000
+        ts, ids = np.array(ts, np.int64), np.array(ids, np.int64)
+        values = np.array(values, float)  # null becomes NaN
+        if new:
+            rows = pd.concat(new).sort_values(["received_at", "reading_id"])
+            times = _micros(rows["ts"])
+            on_time = times >= max(watermark, ts[final - 1] + 1 if final else watermark)
+            ts, first = np.unique(np.concatenate([ts, times[on_time]]), return_index=True)
+            ids = np.concatenate([ids, rows["reading_id"].to_numpy(np.int64)[on_time]])[first]
+            values = np.concatenate([values, rows["co2_ppm"].to_numpy(float, na_value=np.nan)[on_time]])[first]
+        now_final = int(np.searchsorted(ts, watermark))
+        # Rows whose successors have all become final since the last call.
+        decided = np.arange(max(0, final - after), max(0, now_final - after))
+        if len(decided):
+            known = values[:now_final]
+            level = _frame_means(known, decided, before, after)
+            slope = _frame_means(np.diff(known, prepend=np.nan), decided, before, after)
+            rising = np.flatnonzero((level > threshold) & (slope > 0))
+            if len(rising):
+                k, row = rising[0], decided[rising[0]]
+                state.update((True, [], [], [], 0))
+                yield pd.DataFrame({
+                    "device_id": [int(key[0])], "ts": [pd.Timestamp(ts[row], unit="us")], "reading_id": [ids[row]],
+                    "co2_ppm": [values[row]], "avg_window_co2_ppm": [level[k]], "avg_slope": [slope[k]]})
+                return
+        kept = max(0, now_final - context)
+        state.update((False, ts[kept:].tolist(), ids[kept:].tolist(),
+                      [None if np.isnan(v) else v for v in values[kept:].tolist()], now_final - kept))
+        if now_final < len(ts):
+            state.setTimeoutTimestamp(int(ts[now_final]) // 1000 + 1)
 
     return fn
 
@@ -124,7 +110,7 @@ def silence_state_fn(gap_us: int):
         wm = state.getCurrentWatermarkMs() * 1000
         times = np.array(state.get[0] if state.exists else [], np.int64)
         for pdf in pdfs:
-            new = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
+            new = _micros(pdf["ts"])
             times = np.union1d(times, new[new >= wm])
         final = times + gap_us < wm  # no reading inside (t, t + gap] can still arrive
         following = np.append(times[1:], np.iinfo(np.int64).max)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
+import pytest
 
 from airpulse.plans import ingest, jobs, quality, summaries, ventilation
 from airpulse.sources.tables import CO2_READINGS
@@ -118,3 +120,33 @@ def test_silences_with_readings_out_of_order():
     assert since == minute(100) and pd.isna(resumed)
     # A reading behind the watermark is ignored.
     assert batch(140, 110) == [] and state.get == ([],)
+
+
+@pytest.mark.parametrize("before,after", [(2, 2), (4, 0)])
+def test_streamed_alerts_equal_those_of_the_whole_series(before, after):
+    rng = np.random.default_rng(before)
+    alerts = 0
+    for _ in range(60):
+        n = int(rng.integers(3, 60))
+        levels = np.where(rng.random(n) < 0.1, np.nan, rng.uniform(600, 1_250, n).round())
+        rows = pd.DataFrame({"ts": (pd.Timestamp("2026-03-03") + pd.to_timedelta(np.arange(n), "min")).astype("datetime64[us]"),
+                             "reading_id": np.arange(n), "co2_ppm": levels})
+        means = lambda x: [x.iloc[max(0, i - before):i + after + 1].mean() for i in range(n)]
+        level, slope = np.array(means(rows["co2_ppm"])), np.array(means(rows["co2_ppm"].diff()))
+        first = np.flatnonzero((level > 1_000) & (slope > 0))[:1]
+        # Readings arrive up to ten places late, some twice; the watermark stays behind them.
+        rows["received_at"] = rows["ts"] + pd.to_timedelta(rng.integers(0, 10, n), "min")
+        rows = pd.concat([rows, rows.sample(frac=0.2, random_state=1)]).sort_values("received_at")
+        state, find, found = HeldState(), stateful.alert_state_fn(1_000.0, before, after), []
+        for part in np.array_split(np.arange(len(rows)), 6):
+            batch = rows.iloc[part]
+            found += [r for out in find((7,), iter([batch]), state) for r in out.itertuples()]
+            if len(batch):
+                state.watermark_ms = (batch["received_at"].max() - pd.Timedelta("10min")).value // 1_000_000
+        state.watermark_ms += 86_400_000
+        found += [r for out in find((7,), iter([]), state) for r in out.itertuples()]
+        expected = [i for i in first if i < n - after]  # the last rows never get all their successors
+        assert [r.reading_id for r in found] == expected
+        assert [r.avg_window_co2_ppm for r in found] == pytest.approx(level[expected])
+        alerts += len(found)
+    assert alerts > 10

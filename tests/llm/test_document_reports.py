@@ -15,8 +15,8 @@ import tiktoken
 import xxhash
 import zstandard
 
-from airpulse.llm import (byte_bpe, exact_copies, language, mixing, personal_data, quality, repeated_passages,
-                          simhash)
+from airpulse.llm import (byte_bpe, exact_copies, language, mixing, personal_data, quality, repeated_lines,
+                          repeated_passages, simhash)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The split pattern published with the rank files.
@@ -105,6 +105,14 @@ def test_repeated_passages_leave_the_digest_of_the_rest(spark, tables, texts):
     assert found[40]["n_removed"] >= 70 and found[70]["n_removed"] == 4_000
 
 
+def test_line_report_sums_up_the_operator(spark, tables, texts):
+    whole = repeated_lines.remove_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet")).collect()
+    found = report(repeated_lines.line_removals, spark, tables)
+    assert len(found) == len(texts)
+    for r in whole:
+        assert tuple(found[r["doc_id"]])[1:4] == (r["n_lines"], r["n_removed"], digest(r["kept_text"]))
+
+
 def test_fingerprints_are_majority_votes(spark, tables, texts):
     prints = {}
     for i, text in texts.items():

@@ -3,29 +3,32 @@
 A reading changes the trend of at most three readings after it and two before it. So each
 day's arrivals are merged with their neighbours only, and only rows that come out different
 are written, as new versions. The table grows by its corrections and is never rewritten.
+A run that has several arrival days to catch up with works out their versions together.
 
 Below the table's folder, ``rows`` holds the versions by day of measurement and arrival day,
-``counts`` how many readings each arrival day added per device and day, and ``applied`` the
-last arrival day that is complete.
+``counts`` how many readings each arrival day brought at least per device and day, and
+``applied`` the last arrival day that is complete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airpulse.functions import time as tf
 from airpulse.operators.cleaning import clean_readings
-from airpulse.operators.series import SEGMENT, series_windows, with_adaptive_segment
+from airpulse.operators.series import SEGMENT, series_windows
 from airpulse.operators.trend import trend_stages
-from airpulse.plans.common import with_day
+from airpulse.plans.common import clean_series_order, with_day
 from airpulse.session import new_work_dir
 from airpulse.sources.store import read_if_exists
 from airpulse.sources.tables import readings
 
 BEFORE, AFTER = 3, 2  # rows that the trend of a row depends on
+DAYS_AT_ONCE = 35  # arrival days worked out together; a stopped run repeats no more than these
 TREND = ["avg_window_co2_ppm", "avg_slope"]
 READING = ["device_id", "ts", "day", "reading_id", "received_at", "co2_ppm"]
 VERSION = ("device_id long, ts timestamp, reading_id long, received_at timestamp, co2_ppm double, "
@@ -34,23 +37,35 @@ VERSION = ("device_id long, ts timestamp, reading_id long, received_at timestamp
 COUNTS = "device_id long, day date, added long, arrival_day date"
 
 
-def neighbouring_days(counts: DataFrame, touched: DataFrame) -> DataFrame:
-    """``(device_id, day)``: the ``touched`` days, and those that hold readings next to them.
+def arrival_counts(arrived: DataFrame) -> DataFrame:
+    """``device_id, day, arrival_day, added``: at least so many different times were measured.
 
-    ``counts`` holds ``device_id, day, added``. A day counts as next to a touched one while
-    fewer readings lie between them than a change can reach and its trend can depend on.
+    Hours with a reading are counted instead of times: more than a few make no difference
+    to ``neighbouring_days``, and hours add up without a shuffle of the readings.
+    """
+    hour = F.call_function("shiftleft", F.lit(1), tf.utc_hour("ts"))
+    return arrived.groupBy("device_id", "day", "arrival_day").agg(F.bit_count(F.bit_or(hour)).cast("long").alias("added"))
+
+
+def neighbouring_days(counts: DataFrame, arrival_days: Sequence[dt.date]) -> DataFrame:
+    """``(device_id, day, batch)``: the days that the arrivals of ``batch`` fall in or next to.
+
+    ``counts`` holds ``device_id, day, arrival_day, added``, and ``batch`` is each of the
+    ``arrival_days``. A day counts as next to another while fewer readings lie between them
+    than a change can reach and its trend can depend on. Only readings that had arrived by
+    then count, and of each day only those of its fullest arrival day, as re-sends repeat others.
     """
     reach = BEFORE + AFTER
-    days = (counts.select("device_id", "day", "added", F.lit(False).alias("hit"))
-            .unionByName(touched.select("device_id", "day", F.lit(0).alias("added"), F.lit(True).alias("hit")))
-            .groupBy("device_id", "day").agg(F.sum("added").alias("n"), F.max("hit").alias("hit")))
-    device = Window.partitionBy("device_id").orderBy("day")
+    batch = F.explode(F.filter(F.array(*[F.lit(d) for d in arrival_days]), lambda d: d >= F.col("arrival_day")))
+    days = (counts.select("*", batch.alias("batch")).groupBy("device_id", "batch", "day")
+            .agg(F.max("added").alias("n"), F.max(F.col("arrival_day") == F.col("batch")).alias("hit")))
+    device = Window.partitionBy("device_id", "batch").orderBy("day")
     days = days.withColumn("end", F.sum("n").over(device)).withColumn("start", F.col("end") - F.col("n"))
     later = F.min(F.when(F.col("hit"), F.col("start"))).over(device.rowsBetween(1, Window.unboundedFollowing))
     earlier = F.max(F.when(F.col("hit"), F.col("end"))).over(device.rowsBetween(Window.unboundedPreceding, -1))
     return (days.withColumns({"later": later, "earlier": earlier})
             .where(F.col("hit") | (F.col("later") - F.col("end") < reach) | (F.col("start") - F.col("earlier") < reach))
-            .select("device_id", "day"))
+            .select("device_id", "day", "batch"))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -58,62 +73,77 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("device_id", "ts").agg(F.max_by(F.struct("*"), "arrival_day").alias("v")).select("v.*"))
 
 
-def changed_rows(old: DataFrame, arrived: DataFrame) -> DataFrame:
-    """New versions of the rows that ``arrived`` readings add or change among the ``old`` ones."""
-    new = arrived.select("device_id", "ts", F.struct(*READING).alias("_new"))
-    before = old.select("device_id", "ts", F.struct("*").alias("_old"))
-    newest = lambda side: F.struct(F.col(f"{side}.received_at"), F.col(f"{side}.reading_id"))
-    wins = F.col("_new").isNotNull() & (F.col("_old").isNull() | (newest("_new") > newest("_old")))
-    merged = before.join(new, ["device_id", "ts"], "full_outer").select(
-        "device_id", "ts", "_old", wins.alias("_wins"),
-        *[F.when(wins, F.col(f"_new.{c}")).otherwise(F.col(f"_old.{c}")).alias(c) for c in READING[2:]])
+def reached_rows(known: DataFrame, near: DataFrame) -> DataFrame:
+    """Per batch of ``near``, the rows whose trend its arrivals can change, with the trend after it.
+
+    ``known`` readings take part in every batch from their own arrival day on.
+    """
+    batches = near.groupBy("device_id", "day").agg(F.collect_list("batch").alias("_batches"))
+    arrival_day = tf.utc_day("received_at")
+    # Copies for the batches are made after the shuffle by device and day, which the windows share.
+    views = (known.select(*READING).join(batches.hint("merge"), ["device_id", "day"])
+             .withColumn("arrival_day", F.explode(F.filter("_batches", lambda b: b >= arrival_day))).drop("_batches")
+             .withColumn(SEGMENT, F.col("day")))
+    keys = ["device_id", "arrival_day"]
+    latest = clean_readings(views, partition_by=(*keys, SEGMENT)).withColumn("_wins", arrival_day == F.col("arrival_day"))
 
     def reached(w) -> dict[str, Column]:
         return {"_reached": F.max("_wins").over(w.rowsBetween(-BEFORE, AFTER))}
 
-    trend = series_windows(with_adaptive_segment(merged, ["device_id"]), ["device_id"], [F.col("ts")],
-                           [*trend_stages(), reached], look_back=BEFORE, look_ahead=AFTER, segment=F.col(SEGMENT))
-    same = F.col("_old").isNotNull() & ~F.col("_wins")
+    trend = series_windows(latest, keys, clean_series_order(), [*trend_stages(), reached],
+                           look_back=BEFORE, look_ahead=AFTER, segment=F.col(SEGMENT))
+    return trend.where("_reached").select(*READING, *TREND, "arrival_day", "_wins")
+
+
+def new_versions(old: DataFrame, reached: DataFrame) -> DataFrame:
+    """Of the ``reached`` rows, those that differ from the version before, ``old`` ones included."""
+    rows = reached.withColumn("_stored", F.lit(False)).unionByName(
+        old.select(*READING, *TREND, "arrival_day", F.lit(False).alias("_wins"), F.lit(True).alias("_stored")))
+    before = F.lag(F.struct(*TREND)).over(Window.partitionBy("device_id", "ts").orderBy("arrival_day"))
+    same = F.col("_before").isNotNull() & ~F.col("_wins")
     for c in TREND:
-        same = same & F.col(c).eqNullSafe(F.col(f"_old.{c}"))
-    return trend.where(F.col("_reached") & ~same).select(
-        *READING, *TREND, F.col("_old").isNotNull().alias("known"), *[F.col(f"_old.{c}").alias(f"old_{c}") for c in TREND])
+        same = same & F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+    return rows.withColumn("_before", before).where(~F.col("_stored") & ~same).select(
+        *READING, *TREND, F.col("_before").isNotNull().alias("known"), *[F.col(f"_before.{c}").alias(f"old_{c}") for c in TREND],
+        "arrival_day")
 
 
-def apply_arrivals(spark: SparkSession, raw: DataFrame, table_dir: str, day: dt.date, last: dt.date | None) -> None:
-    """Bring the trend table at ``table_dir``, complete up to ``last``, up to the arrivals of ``day``."""
-    midnight = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    arrived = with_day(clean_readings(raw.where((F.col("received_at") >= F.lit(midnight))
-                                                & (F.col("received_at") < F.lit(midnight + dt.timedelta(days=1)))))).checkpoint()
+def apply_arrivals(spark: SparkSession, raw: DataFrame, table_dir: str, days: Sequence[dt.date], last: dt.date | None) -> None:
+    """Bring the trend table at ``table_dir``, complete up to ``last``, up to the arrivals of the next ``days``."""
+    first, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (days[0], days[-1] + dt.timedelta(days=1)))
+    arrived = with_day(raw.where((F.col("received_at") >= F.lit(first)) & (F.col("received_at") < F.lit(end))))
     rows, counts = (spark.createDataFrame([], schema) for schema in (VERSION, COUNTS))
     if last is not None:
         rows, counts = (spark.read.schema(schema).parquet(f"{table_dir}/{name}").where(F.col("arrival_day") <= F.lit(last))
                         for name, schema in (("rows", VERSION), ("counts", COUNTS)))
-    near = neighbouring_days(counts, arrived.select("device_id", "day").distinct()).checkpoint()
-    # The few days themselves reach the driver, so that the others' folders are not read.
-    days = [r["day"] for r in near.select("day").distinct().collect()]
-    old = latest_versions(rows.where(F.col("day").isin(days)).join(near, ["device_id", "day"], "left_semi"))
-    changed = changed_rows(old, arrived).withColumn("arrival_day", F.lit(day)).checkpoint()
-    added = changed.where("not known").groupBy("device_id", "day", "arrival_day").agg(F.count("*").alias("added"))
+    added = arrival_counts(with_day(arrived, "received_at", "arrival_day")).checkpoint()
+    near = neighbouring_days(counts.unionByName(added), days).checkpoint()
+    old = rows
+    if last is not None:
+        # The few days themselves reach the driver, so that the others' folders are not read.
+        near_days = [r["day"] for r in near.select("day").distinct().collect()]
+        old = latest_versions(rows.where(F.col("day").isin(near_days)).join(near, ["device_id", "day"], "left_semi"))
+    changed = new_versions(old, reached_rows(old.select(*READING).unionByName(arrived.select(*READING)), near))
     for table, name, parts in ((changed, "rows", ["day", "arrival_day"]), (added, "counts", ["arrival_day"])):
         (table.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(f"{table_dir}/{name}"))
-    spark.createDataFrame([(day,)], "last_day date").coalesce(1).write.mode("append").parquet(f"{table_dir}/applied")
+    spark.createDataFrame([(days[-1],)], "last_day date").coalesce(1).write.mode("append").parquet(f"{table_dir}/applied")
 
 
 def run_trend_upkeep(spark: SparkSession, tables_dir: str, table_dir: str) -> int:
     """Apply every arrival day after the last applied one, in order; returns how many there were.
 
-    A run that was stopped goes on with the day it did not finish. Days are expected
+    A run that was stopped goes on with the days it did not finish. Days are expected
     to be complete.
     """
     raw = readings(spark, tables_dir).select("reading_id", "device_id", "ts", "co2_ppm", "received_at")
     applied = read_if_exists(spark, f"{table_dir}/applied")
     last = applied.agg(F.max("last_day")).first()[0] if applied is not None else None
     days = sorted(r[0] for r in raw.select(tf.utc_day("received_at")).distinct().collect() if r[0] and (last is None or r[0] > last))
-    for day in days:
-        apply_arrivals(spark, raw, table_dir, day, last)
-        last = day
+    for i in range(0, len(days), DAYS_AT_ONCE):
+        batch = days[i:i + DAYS_AT_ONCE]
+        apply_arrivals(spark, raw, table_dir, batch, last)
+        last = batch[-1]
     return len(days)
 
 

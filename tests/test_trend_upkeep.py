@@ -10,9 +10,12 @@ from airpulse.sources.tables import CO2_READINGS
 from compare import assert_frames_match, duck
 
 
-def test_table_and_corrections_equal_a_full_rebuild(spark, tmp_path):
-    rnd, start = random.Random(9), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    rows = []
+START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+
+def late_and_repeated_readings():
+    """Made-up readings that arrive on four days."""
+    rnd, start, rows = random.Random(9), START, []
     for i in range(500):
         # Device 2 sends a few readings a day, so a change reaches over several days.
         device = rnd.choice([1, 1, 1, 1, 1, 2, 3])
@@ -20,6 +23,24 @@ def test_table_and_corrections_equal_a_full_rebuild(spark, tmp_path):
         arrived = min(at + dt.timedelta(hours=rnd.choice([0, 0, 0, 1, 30, 50])), start + dt.timedelta(days=3, hours=20))
         value = rnd.choice([None, float("nan")] + [float(rnd.randint(400, 1500)) for _ in range(12)])
         rows.append((i, device, at, None, value, None, None, None, max(at, arrived)))
+    return rows
+
+
+def test_days_caught_up_together_equal_days_applied_alone(spark, tmp_path, monkeypatch):
+    tables, found = str(tmp_path / "tables"), []
+    spark.createDataFrame(late_and_repeated_readings(), CO2_READINGS).coalesce(1).write.parquet(f"{tables}/co2_readings.parquet")
+    for at_once, runs in ((trend_upkeep.DAYS_AT_ONCE, 1), (3, 2)):
+        monkeypatch.setattr(trend_upkeep, "DAYS_AT_ONCE", at_once)
+        table = str(tmp_path / f"trend_{at_once}")
+        assert trend_upkeep.run_trend_upkeep(spark, tables, table) == 4
+        assert spark.read.parquet(f"{table}/applied").count() == runs
+        found.append(trend_upkeep.trend_corrections(spark, table).toPandas())
+    assert len(found[0]) > 100
+    assert_frames_match(*found)
+
+
+def test_table_and_corrections_equal_a_full_rebuild(spark, tmp_path):
+    rows, start = late_and_repeated_readings(), START
     tables, table = str(tmp_path / "tables"), str(tmp_path / "trend")
 
     def land(part):

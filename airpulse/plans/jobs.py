@@ -83,17 +83,29 @@ def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- day-partitioned export
 
 
-def export_by_day(clean: DataFrame, export_dir: str) -> None:
-    """Write clean readings partitioned by UTC day, replacing only the days present."""
-    out = clean.withColumn("day", tf.utc_day("ts"))
-    # REBALANCE groups rows by day for few files per day, and lets adaptive execution
-    # split a large day over several tasks instead of one.
-    (out.hint("rebalance", "day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(export_dir))
+def latest_by_day(rows: DataFrame) -> DataFrame:
+    """One row per physical reading as in ``dedup_readings``, with its UTC ``day``, laid out by day.
+
+    Written by day, it is not shuffled again. A day is cut into slices by device and time, so
+    that a busy one is spread over several tasks.
+    """
+    slices = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    sliced = rows.withColumns({"day": tf.utc_day("ts"), "_slice": F.pmod(F.xxhash64("device_id", "ts"), F.lit(slices))})
+    return latest_resends(sliced, partition_by=("day", "_slice")).drop("_slice")
+
+
+def write_days(rows: DataFrame, table_dir: str) -> None:
+    """Write rows to the partitions of their ``day``, replacing only the days present."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_dir)
+
+
+def export_by_day(landed: DataFrame, export_dir: str) -> None:
+    """Write the clean readings partitioned by UTC day, replacing only the days present."""
+    write_days(latest_by_day(landed), export_dir)
 
 
 def run_daily_partition_export(spark: SparkSession, tables_dir: str, export_dir: str) -> None:
-    export_by_day(dedup_readings(readings(spark, tables_dir)), export_dir)
+    export_by_day(readings(spark, tables_dir), export_dir)
 
 
 def daily_partition_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,18 +118,22 @@ def daily_partition_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental upsert
 
 
+DAYS_AT_ONCE = 35  # arrival days merged together; a stopped run repeats no more than these
+
+
 def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch into the (device_id, ts)-keyed target: a later arrival (then a larger
     reading_id) replaces the stored row; anything else leaves it. Idempotent."""
-    rows = batch if target is None else target.unionByName(batch)
-    return latest_resends(rows)
+    return latest_by_day(batch if target is None else target.unionByName(batch)).select(*batch.columns)
 
 
 def run_readings_upsert(spark: SparkSession, tables_dir: str, target_dir: str) -> list[str]:
     """Merge every arrival day (UTC date of received_at) in order; resumable and idempotent.
 
-    The target is partitioned by the UTC day of ``ts``; each batch rewrites only the day
-    partitions its rows fall in. A log holds how many rows of each arrival day were merged:
+    The target is partitioned by the UTC day of ``ts``; each merge rewrites only the day
+    partitions its rows fall in. Days that wait to be merged are merged up to
+    ``DAYS_AT_ONCE`` together, which gives the same rows as one after another, because the
+    latest arrival wins. A log holds how many rows of each arrival day were merged:
     a stopped run resumes after the last merged day, and a day that has grown since is
     merged again, which leaves the rows merged before unchanged.
     """
@@ -126,30 +142,27 @@ def run_readings_upsert(spark: SparkSession, tables_dir: str, target_dir: str) -
     data_dir = f"{target_dir}/data"
     done_log = read_if_exists(spark, log_dir)
     done = set() if done_log is None else {(r["arrival_day"], r["arrived"]) for r in done_log.collect()}
-    days = (raw.where("received_at is not null").groupBy(tf.utc_day("received_at").alias("arrival_day"))
+    arrival_day = tf.utc_day("received_at")
+    days = (raw.where("received_at is not null").groupBy(arrival_day.alias("arrival_day"))
             .agg(F.count("*").alias("arrived")).orderBy("arrival_day").collect())
-    merged = []
-    for day, arrived in days:
-        if (day, arrived) in done:
-            continue
-        midnight = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        batch = (raw.where((F.col("received_at") >= F.lit(midnight))
-                           & (F.col("received_at") < F.lit(midnight + dt.timedelta(days=1))))
-                 .withColumn("day", tf.utc_day("ts")))
+    waiting = [(day, arrived) for day, arrived in days if (day, arrived) not in done]
+    for i in range(0, len(waiting), DAYS_AT_ONCE):
+        merging = waiting[i:i + DAYS_AT_ONCE]
+        first, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc)
+                      for d in (merging[0][0], merging[-1][0] + dt.timedelta(days=1)))
+        batch = raw.where((F.col("received_at") >= F.lit(first)) & (F.col("received_at") < F.lit(end))
+                          & arrival_day.isin([day for day, _ in merging])).withColumn("day", tf.utc_day("ts"))
         current = read_if_exists(spark, data_dir)
         touched = None
         if current is not None:
-            batch_days = batch.select("day").distinct()
-            touched = (current.withColumn("day", F.col("day").cast("date"))
-                       .join(batch_days, "day", "left_semi"))
-        result = merge_batch(touched.select(*batch.columns) if touched is not None else None, batch)
-        # Cut the lineage to the partitions about to be replaced (reliable checkpoint).
-        result = result.checkpoint(eager=True)
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("day").parquet(data_dir))
-        spark.createDataFrame([(day, arrived)], "arrival_day date, arrived long").write.mode("append").parquet(log_dir)
-        merged.append(day.isoformat())
-    return merged
+            # The few days themselves reach the driver, so that the others' folders are not read.
+            batch_days = [r[0] for r in batch.select("day").distinct().collect()]
+            hit = F.col("day").isin([d for d in batch_days if d is not None])
+            touched = current.where(hit | F.col("day").isNull() if None in batch_days else hit).select(*batch.columns)
+        # The days' old files are replaced when all new ones are written, so they can be read until then.
+        write_days(merge_batch(touched, batch), data_dir)
+        spark.createDataFrame(merging, "arrival_day date, arrived long").coalesce(1).write.mode("append").parquet(log_dir)
+    return [day.isoformat() for day, _ in waiting]
 
 
 def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

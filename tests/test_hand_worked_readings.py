@@ -46,6 +46,24 @@ def test_upsert_merges_rows_that_land_after_their_day_was_merged(spark, tmp_path
     assert sorted(r[0] for r in held) == [2, 3]
 
 
+def test_upsert_catches_up_on_several_days_in_one_merge(spark, tmp_path):
+    tables, target, day = tmp_path / "tables", str(tmp_path / "target"), 24 * 60
+    land(spark, tables, [reading(1, 7, 0, 400), reading(2, 7, day, 500), reading(3, 7, 0, 450, arrives=2 * day)])
+    assert len(jobs.run_readings_upsert(spark, str(tables), target)) == 3
+    log = spark.read.parquet(f"{target}/_merged_days")
+    assert log.count() == 3 and len(log.inputFiles()) == 1
+    held = spark.read.parquet(f"{target}/data").select("reading_id").collect()
+    assert sorted(r[0] for r in held) == [2, 3]
+
+
+def test_clean_readings_are_shuffled_once_and_end_up_by_day(spark, tmp_path):
+    land(spark, tmp_path, [reading(i, 7, 700 * i, 400) for i in range(9)] + [reading(9, 7, 0, 450, arrives=5)])
+    by_day = jobs.latest_by_day(spark.read.parquet(f"{tmp_path}/co2_readings.parquet"))
+    plan = by_day._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(day") == plan.count("Exchange") == 1
+    assert sorted(r["reading_id"] for r in by_day.collect()) == list(range(1, 10))
+
+
 def test_rolling_maximum_has_no_frame_that_looks_ahead(spark, tmp_path):
     tables = land(spark, tmp_path, [reading(i, 7, 50 * i, 400 + i % 9) for i in range(60)])
     result = summaries.rolling_24h_max(spark, tables)

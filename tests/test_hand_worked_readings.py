@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from airpulse.operators.cleaning import distinct_readings
 from airpulse.plans import ingest, jobs, quality, summaries, ventilation
 from airpulse.sources.tables import CO2_READINGS
 from airpulse.streaming import stateful
@@ -64,6 +65,14 @@ def test_clean_readings_are_shuffled_once_and_end_up_by_day(spark, tmp_path):
     assert sorted(r["reading_id"] for r in by_day.collect()) == list(range(1, 10))
 
 
+def test_copies_are_looked_for_only_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "reading_id long, status string")
+    distinct = distinct_readings(rows)
+    below_shuffle = distinct._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert "Aggregate" not in below_shuffle and "Sort" not in below_shuffle
+    assert sorted(r["status"] for r in distinct.collect()) == ["a", "b", "c"]
+
+
 def test_rolling_maximum_has_no_frame_that_looks_ahead(spark, tmp_path):
     tables = land(spark, tmp_path, [reading(i, 7, 50 * i, 400 + i % 9) for i in range(60)])
     result = summaries.rolling_24h_max(spark, tables)

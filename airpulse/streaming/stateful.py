@@ -104,7 +104,11 @@ SILENCE_STATE = "pending array<long>"
 
 
 def silence_state_fn(gap_us: int):
-    """Build the per-device function; repeated times count once and no row is looped over."""
+    """Build the per-device function; repeated times count once and no row is looped over.
+
+    Of the times within one gap's length, only the first and last are kept: no silence lies
+    between them. So the state stays small, however often a device reports.
+    """
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm = state.getCurrentWatermarkMs() * 1000
@@ -112,6 +116,8 @@ def silence_state_fn(gap_us: int):
         for pdf in pdfs:
             new = _micros(pdf["ts"])
             times = np.union1d(times, new[new >= wm])
+            change = np.diff(times // gap_us, prepend=-1, append=-1) != 0
+            times = times[change[:-1] | change[1:]]
         final = times + gap_us < wm  # no reading inside (t, t + gap] can still arrive
         following = np.append(times[1:], np.iinfo(np.int64).max)
         silent = final & (following - times > gap_us)

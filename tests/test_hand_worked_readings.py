@@ -149,6 +149,18 @@ def test_silences_with_readings_out_of_order():
     assert batch(140, 110) == [] and state.get == ([],)
 
 
+def test_busy_device_keeps_few_times_to_find_its_silences():
+    second = lambda s: pd.Timestamp("2026-03-03 10:00") + pd.Timedelta(seconds=s)
+    state, find = HeldState(), stateful.silence_state_fn(30 * 60 * 1_000_000)
+    times = [second(s) for s in [*range(7_000), *range(9_000, 12_000)]]
+    rows = pd.DataFrame({"ts": pd.Series(times[::-1], dtype="datetime64[us]")})
+    assert list(find((7,), iter([rows]), state)) == []
+    assert len(state.get[0]) < 20
+    state.watermark_ms = second(11_000).value // 1_000_000
+    (found,) = find((7,), iter([]), state)
+    assert [(r.silent_since, r.resumed_at) for r in found.itertuples()] == [(second(6_999), second(9_000))]
+
+
 @pytest.mark.parametrize("before,after", [(2, 2), (4, 0)])
 def test_streamed_alerts_equal_those_of_the_whole_series(before, after):
     rng = np.random.default_rng(before)

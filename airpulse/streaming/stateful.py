@@ -1,10 +1,11 @@
-"""Per-device stateful stream operators (``applyInPandasWithState``).
+"""Stateful stream operators over device series (``applyInPandasWithState``).
 
-First rising alert: each device keeps its pending readings (event time not yet behind
-the watermark) and the last final readings. Readings are released in event-time
-order as the watermark passes them; a row is decided once the rows its frame needs are
-final (two successors for the centred frame, none for the trailing frame). The first
-qualifying row is emitted once and the device then keeps only its ``alerted`` flag.
+First rising alert: devices are dealt into groups, and each group keeps its devices'
+pending readings, the last final readings of each and the devices that have alerted. A
+reading is final once none before it can still arrive in time: its event time is behind the
+watermark, or will be when this micro-batch ends. A row is decided once the rows its frame
+needs are final (two successors for the centred frame, none for the trailing frame).
+The first qualifying row of a device is emitted once; later readings of it are ignored.
 
 Silence alarm: each device keeps the event times it has not finished with; a reading
 opens a silence when no reading follows within the gap, decided once the watermark
@@ -13,11 +14,13 @@ passes its time plus the gap. Event-time timeouts wake idle devices.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airpulse.functions import time as tf
@@ -25,78 +28,110 @@ from airpulse.streaming.readers import LATENESS
 
 ALERT_SCHEMA = ("device_id long, ts timestamp, reading_id long, co2_ppm double, "
                 "avg_window_co2_ppm double, avg_slope double")
-ALERT_STATE = "alerted boolean, ts array<long>, reading_id array<long>, co2_ppm array<double>, final int"
+ALERT_STATE = "held binary, alerted binary, released long"
+HELD = np.dtype([("device_id", "i8"), ("ts", "i8"), ("reading_id", "i8"), ("co2_ppm", "f8")])
+DEVICE_GROUPS = 512
 
 
 def _micros(times: pd.Series) -> np.ndarray:
     return times.astype("datetime64[us]").astype("int64").to_numpy()
 
 
-def _frame_means(values: np.ndarray, rows: np.ndarray, before: int, after: int) -> np.ndarray:
-    """Mean of the non-null values from ``before`` rows back to ``after`` rows ahead, for these rows."""
-    at = rows + np.arange(-before, after + 1)[:, None]
-    frame = np.where((at >= 0) & (at < len(values)), values[np.clip(at, 0, len(values) - 1)], np.nan)
-    there = ~np.isnan(frame)
-    count = there.sum(axis=0)
-    return np.where(count > 0, np.where(there, frame, 0).sum(axis=0) / np.maximum(count, 1), np.nan)
-
-
-def alert_state_fn(threshold: float, before: int, after: int):
-    """Build the per-device function for a row frame ``[-before, after]``.
-
-    A device's rows are arrays in time order: the last final ones that frames still reach,
-    then those the watermark has not passed. Of rows with the same time, the one that
-    arrived first counts; rows behind the watermark are late and do not count.
+def _frame_means(values: np.ndarray, rows: np.ndarray, before: int, after: int, start: np.ndarray) -> np.ndarray:
+    """Mean of the non-null values from ``before`` rows back, but not before ``start``, to ``after`` rows ahead."""
+    total, count = np.zeros(len(rows)), np.zeros(len(rows), np.int64)
+    for place in range(-before, after + 1):
+        at = rows + place
+        value = np.where(at >= start, values[np.maximum(at, 0)], np.nan)
+        there = ~np.isnan(value)
+        total += np.where(there, value, 0)
+        count += there
+    return np.where(count > 0, total / np.maximum(count, 1), np.nan)
+
+
+def _arrivals(pdf: pd.DataFrame, device, watermark: int, alerted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The readings that count, as ``HELD`` rows, and their arrival times."""
+    devices = pdf["device_id"].to_numpy(np.int64) if "device_id" in pdf else np.full(len(pdf), device, np.int64)
+    times = _micros(pdf["ts"])
+    counts = (times >= watermark) & ~np.isin(devices, alerted)
+    rows = np.empty(np.count_nonzero(counts), HELD)
+    rows["device_id"], rows["ts"] = devices[counts], times[counts]
+    rows["reading_id"] = pdf["reading_id"].to_numpy()[counts]
+    rows["co2_ppm"] = pdf["co2_ppm"].to_numpy(float, na_value=np.nan)[counts]  # null becomes NaN
+    return rows, _micros(pdf["received_at"])[counts]
+
+
+def alert_state_fn(threshold: float, before: int, after: int, lateness_us: int | None = None):
+    """Build the function of one group of devices for a row frame ``[-before, after]``.
+
+    All devices of the group are worked on together, as arrays in order of device and time.
+    Without a column ``device_id``, the rows belong to the device that the key names. Of
+    rows with the same time, the one that arrived first counts; rows behind the watermark
+    are late and do not count.
+
+    The next watermark will be no further than ``lateness_us`` behind the latest reading, so
+    rows before that are final at once. Otherwise a long micro-batch would be held whole, and
+    Spark passes the held rows again with every part of a group's new ones.
     """
     context = before + after + 1  # one more for the difference to the row before a frame
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        alerted, ts, ids, values, final = state.get if state.exists else (False, [], [], [], 0)
-        new = [pdf for pdf in pdfs if not alerted]
-        if alerted:
-            return
+        held, alerted, released = state.get if state.exists else (b"", b"", 0)
+        held, alerted = np.frombuffer(held, HELD), np.frombuffer(alerted, np.int64)
         watermark = state.getCurrentWatermarkMs() * 1000
-        ts, ids = np.array(ts, np.int64), np.array(ids, np.int64)
-        values = np.array(values, float)  # null becomes NaN
-        if new:
-            rows = pd.concat(new).sort_values(["received_at", "reading_id"])
-            times = _micros(rows["ts"])
-            on_time = times >= max(watermark, ts[final - 1] + 1 if final else watermark)
-            ts, first = np.unique(np.concatenate([ts, times[on_time]]), return_index=True)
-            ids = np.concatenate([ids, rows["reading_id"].to_numpy(np.int64)[on_time]])[first]
-            values = np.concatenate([values, rows["co2_ppm"].to_numpy(float, na_value=np.nan)[on_time]])[first]
-        now_final = int(np.searchsorted(ts, watermark))
-        # Rows whose successors have all become final since the last call.
-        decided = np.arange(max(0, final - after), max(0, now_final - after))
-        if len(decided):
-            known = values[:now_final]
-            level = _frame_means(known, decided, before, after)
-            slope = _frame_means(np.diff(known, prepend=np.nan), decided, before, after)
-            rising = np.flatnonzero((level > threshold) & (slope > 0))
-            if len(rising):
-                k, row = rising[0], decided[rising[0]]
-                state.update((True, [], [], [], 0))
-                yield pd.DataFrame({
-                    "device_id": [int(key[0])], "ts": [pd.Timestamp(ts[row], unit="us")], "reading_id": [ids[row]],
-                    "co2_ppm": [values[row]], "avg_window_co2_ppm": [level[k]], "avg_slope": [slope[k]]})
-                return
-        kept = max(0, now_final - context)
-        state.update((False, ts[kept:].tolist(), ids[kept:].tolist(),
-                      [None if np.isnan(v) else v for v in values[kept:].tolist()], now_final - kept))
-        if now_final < len(ts):
-            state.setTimeoutTimestamp(int(ts[now_final]) // 1000 + 1)
+        parts = [(held, np.full(len(held), np.iinfo(np.int64).min))]  # held rows came before all others
+        parts += [_arrivals(pdf, key[0], watermark, alerted) for pdf in pdfs if len(pdf)]
+        rows, received = (np.concatenate(x) for x in zip(*parts))
+        rows = rows[np.lexsort((rows["reading_id"], received, rows["ts"], rows["device_id"]))]
+        devices, times = rows["device_id"], rows["ts"]
+        rows = rows[np.append(True, (devices[1:] != devices[:-1]) | (times[1:] != times[:-1]))[:len(rows)]]
+
+        if lateness_us is not None and len(rows):  # Spark's watermarks are whole milliseconds
+            watermark = max(watermark, int(rows["ts"].max()) // 1000 * 1000 - lateness_us)
+        final = rows["ts"] < watermark
+        known, pending = rows[final], rows[~final]
+        devices, values = known["device_id"], known["co2_ppm"]
+        start, end = (np.searchsorted(devices, devices, side) for side in ("left", "right"))
+        # Rows whose last successor has become final since the last call.
+        decided = np.flatnonzero(np.arange(len(known)) + after < end)
+        decided = decided[known["ts"][decided + after] >= released]
+        change = np.diff(values, prepend=np.nan)
+        change[start == np.arange(len(known))] = np.nan
+        level, slope = (_frame_means(x, decided, before, after, start[decided]) for x in (values, change))
+        rising = np.flatnonzero((level > threshold) & (slope > 0))
+        new, first = np.unique(devices[decided[rising]], return_index=True)
+        rising = rising[first]
+
+        alerted = np.append(alerted, new)
+        held = np.concatenate([known[end - np.arange(len(known)) <= context], pending])
+        held = held[~np.isin(held["device_id"], new)]
+        state.update((held.tobytes(), alerted.tobytes(), watermark))
+        waiting = held["ts"][held["ts"] >= watermark]
+        if len(waiting):
+            state.setTimeoutTimestamp(int(waiting.min()) // 1000 + 1)
+        if len(new):
+            found = known[decided[rising]]
+            yield pd.DataFrame({
+                "device_id": new, "ts": pd.to_datetime(found["ts"], unit="us"), "reading_id": found["reading_id"],
+                "co2_ppm": found["co2_ppm"], "avg_window_co2_ppm": level[rising], "avg_slope": slope[rising]})
 
     return fn
 
 
 def first_alerts(readings: DataFrame, threshold: float = 1000.0, frame: tuple[int, int] = (-2, 2),
                  lateness: str = LATENESS) -> DataFrame:
-    """Streaming first rising alert per device for a row frame (centred by default)."""
-    r = (readings.select("device_id", "ts", "reading_id", "co2_ppm", "received_at")
+    """Streaming first rising alert per device for a row frame (centred by default).
+
+    A call of the Python function costs far more than a row, so devices share
+    ``DEVICE_GROUPS`` groups instead of having one each.
+    """
+    r = (readings.select("device_id", "ts", "reading_id", "co2_ppm", "received_at",
+                         F.pmod(F.hash("device_id"), F.lit(DEVICE_GROUPS)).alias("device_group"))
          .withWatermark("ts", lateness))
-    return r.groupBy("device_id").applyInPandasWithState(
-        alert_state_fn(threshold, -frame[0], frame[1]), ALERT_SCHEMA, ALERT_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    (bound,) = readings.sparkSession.sql(f"SELECT INTERVAL '{lateness}'").first()
+    return r.groupBy("device_group").applyInPandasWithState(
+        alert_state_fn(threshold, -frame[0], frame[1], bound // dt.timedelta(microseconds=1)),
+        ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 SILENCE_SCHEMA = "device_id long, silent_since timestamp, resumed_at timestamp"

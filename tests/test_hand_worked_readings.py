@@ -189,3 +189,29 @@ def test_streamed_alerts_equal_those_of_the_whole_series(before, after):
         assert [r.avg_window_co2_ppm for r in found] == pytest.approx(level[expected])
         alerts += len(found)
     assert alerts > 10
+
+
+@pytest.mark.parametrize("before,after", [(2, 2), (4, 0)])
+def test_devices_share_a_group_that_holds_only_the_last_hour(before, after):
+    rng = np.random.default_rng(5)
+    n, devices = 2_000, np.arange(1, 9)
+    rows = pd.concat([pd.DataFrame({
+        "device_id": d, "ts": (pd.Timestamp("2026-03-03") + pd.to_timedelta(np.arange(n), "min")).astype("datetime64[us]"),
+        "reading_id": d * n + np.arange(n), "co2_ppm": rng.uniform(600, 1_000 + 40 * d, n).round()}) for d in devices])
+    rows["received_at"] = rows["ts"]
+    parts = [rows[rows["ts"] < "2026-03-03 20:00"], rows[rows["ts"] >= "2026-03-03 20:00"]]
+
+    def alerts(lateness_us, parts):
+        state, find, found = HeldState(), stateful.alert_state_fn(1_000.0, before, after, lateness_us), []
+        for part in parts:
+            found += find((0,), iter([part.iloc[1::2], part.iloc[::2]]), state)
+            held = np.frombuffer(state.get[0], stateful.HELD)
+            state.watermark_ms = (part["ts"].max() - pd.Timedelta("1h")).value // 1_000_000
+            if lateness_us:
+                assert len(held) <= len(devices) * (61 + before + after + 1)
+        found += find((0,), iter([]), state)
+        return sorted(r for out in found for r in out.itertuples(index=False, name=None))
+
+    together = alerts(3_600_000_000, parts)
+    alone = [r for d in devices for r in alerts(None, [part[part["device_id"] == d] for part in parts])]
+    assert together == alone and 0 < len(alone) < len(devices)

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -30,7 +31,12 @@ ALERT_SCHEMA = ("device_id long, ts timestamp, reading_id long, co2_ppm double,
                 "avg_window_co2_ppm double, avg_slope double")
 ALERT_STATE = "held binary, alerted binary, released long"
 HELD = np.dtype([("device_id", "i8"), ("ts", "i8"), ("reading_id", "i8"), ("co2_ppm", "f8")])
+ARRIVED = np.dtype([*HELD.descr, ("received_at", "i8")])
+NO_VALUE = np.iinfo(np.int64).min
 DEVICE_GROUPS = 512
+PACKED_SCHEMA = "device_group int, ts timestamp, readings binary"
+READINGS_PER_ROW = 100
+READINGS_AT_ONCE = 500_000
 
 
 def _micros(times: pd.Series) -> np.ndarray:
@@ -49,25 +55,70 @@ def _frame_means(values: np.ndarray, rows: np.ndarray, before: int, after: int,
     return np.where(count > 0, total / np.maximum(count, 1), np.nan)
 
 
-def _arrivals(pdf: pd.DataFrame, device, watermark: int, alerted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    readings = pa.Table.from_batches(batches)
+    groups = readings["device_group"].to_numpy()
+    order = np.argsort(groups.astype(np.int16), kind="stable")  # short integers are sorted by radix
+    groups, rows = groups[order], np.empty(len(order), ARRIVED)
+    for name in ARRIVED.names:
+        column = readings[name] if name == "co2_ppm" else readings[name].cast(pa.int64())
+        rows[name] = column.fill_null(np.nan if name == "co2_ppm" else NO_VALUE).to_numpy()[order]
+    place = np.arange(len(rows)) - np.searchsorted(groups, groups)
+    cuts = np.flatnonzero(place % READINGS_PER_ROW == 0)
+    ends = np.append(cuts, len(rows)).astype(np.int32) * np.int32(ARRIVED.itemsize)
+    return pa.RecordBatch.from_arrays([
+        pa.array(groups[cuts]),
+        pa.array(np.maximum.reduceat(rows["ts"], cuts)).cast(pa.timestamp("us", "UTC")),
+        pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())]),
+    ], ["device_group", "ts", "readings"])
+
+
+def pack_readings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put up to ``READINGS_PER_ROW`` readings of a device group into one row, as ``ARRIVED`` bytes.
+
+    The row's ``ts`` is that of the latest reading in it, so the watermark moves as it would
+    with single readings.
+    """
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= READINGS_AT_ONCE:
+            yield _packed(waiting)
+            waiting, count = [], 0
+    if count:
+        yield _packed(waiting)
+
+
+def _arrivals(pdf: pd.DataFrame, device) -> np.ndarray:
+    """The readings of a frame, packed or in plain columns, as ``ARRIVED`` rows."""
+    if "readings" in pdf:
+        return np.frombuffer(b"".join(pdf["readings"]), ARRIVED)
+    rows = np.empty(len(pdf), ARRIVED)
+    rows["device_id"] = pdf["device_id"] if "device_id" in pdf else device
+    rows["ts"], rows["received_at"] = _micros(pdf["ts"]), _micros(pdf["received_at"])
+    rows["reading_id"] = pdf["reading_id"]
+    rows["co2_ppm"] = pdf["co2_ppm"].to_numpy(float, na_value=np.nan)  # null becomes NaN
+    return rows
+
+
+def _counting(rows: np.ndarray, watermark: int, alerted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The readings that count, as ``HELD`` rows, and their arrival times."""
-    devices = pdf["device_id"].to_numpy(np.int64) if "device_id" in pdf else np.full(len(pdf), device, np.int64)
-    times = _micros(pdf["ts"])
-    counts = (times >= watermark) & ~np.isin(devices, alerted)
-    rows = np.empty(np.count_nonzero(counts), HELD)
-    rows["device_id"], rows["ts"] = devices[counts], times[counts]
-    rows["reading_id"] = pdf["reading_id"].to_numpy()[counts]
-    rows["co2_ppm"] = pdf["co2_ppm"].to_numpy(float, na_value=np.nan)[counts]  # null becomes NaN
-    return rows, _micros(pdf["received_at"])[counts]
+    rows = rows[(rows["ts"] > watermark) & ~np.isin(rows["device_id"], alerted)]
+    counting = np.empty(len(rows), HELD)
+    for name in HELD.names:
+        counting[name] = rows[name]
+    return counting, rows["received_at"]
 
 
 def alert_state_fn(threshold: float, before: int, after: int, lateness_us: int | None = None):
     """Build the function of one group of devices for a row frame ``[-before, after]``.
 
     All devices of the group are worked on together, as arrays in order of device and time.
-    Without a column ``device_id``, the rows belong to the device that the key names. Of
-    rows with the same time, the one that arrived first counts; rows behind the watermark
-    are late and do not count.
+    They come as ``pack_readings`` packs them or in plain columns; without a column
+    ``device_id``, the rows belong to the device that the key names. Of rows with the same
+    time, the one that arrived first counts; rows up to the watermark are late and do not
+    count.
 
     The next watermark will be no further than ``lateness_us`` behind the latest reading, so
     rows before that are final at once. Otherwise a long micro-batch would be held whole, and
@@ -79,8 +130,8 @@ def alert_state_fn(threshold: float, before: int, after: int, lateness_us: int |
         held, alerted, released = state.get if state.exists else (b"", b"", 0)
         held, alerted = np.frombuffer(held, HELD), np.frombuffer(alerted, np.int64)
         watermark = state.getCurrentWatermarkMs() * 1000
-        parts = [(held, np.full(len(held), np.iinfo(np.int64).min))]  # held rows came before all others
-        parts += [_arrivals(pdf, key[0], watermark, alerted) for pdf in pdfs if len(pdf)]
+        parts = [(held, np.full(len(held), NO_VALUE))]  # held rows came before all others
+        parts += [_counting(_arrivals(pdf, key[0]), watermark, alerted) for pdf in pdfs if len(pdf)]
         rows, received = (np.concatenate(x) for x in zip(*parts))
         rows = rows[np.lexsort((rows["reading_id"], received, rows["ts"], rows["device_id"]))]
         devices, times = rows["device_id"], rows["ts"]
@@ -123,10 +174,17 @@ def first_alerts(readings: DataFrame, threshold: float = 1000.0, frame: tuple[in
     """Streaming first rising alert per device for a row frame (centred by default).
 
     A call of the Python function costs far more than a row, so devices share
-    ``DEVICE_GROUPS`` groups instead of having one each.
+    ``DEVICE_GROUPS`` groups instead of having one each. Readings are packed before the
+    shuffle: Spark then shuffles, sorts and hands over a row for many readings, and a device
+    that sends far more than others does not hold up its task.
+
+    By default Spark measures a batch's bytes after every row it hands over. With
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` at 2147483647 it doesn't, which takes less
+    than half the time; readings are short enough for the bound on rows alone.
     """
     r = (readings.select("device_id", "ts", "reading_id", "co2_ppm", "received_at",
                          F.pmod(F.hash("device_id"), F.lit(DEVICE_GROUPS)).alias("device_group"))
+         .mapInArrow(pack_readings, PACKED_SCHEMA)
          .withWatermark("ts", lateness))
     (bound,) = readings.sparkSession.sql(f"SELECT INTERVAL '{lateness}'").first()
     return r.groupBy("device_group").applyInPandasWithState(

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from airpulse.operators.cleaning import distinct_readings
@@ -215,3 +216,30 @@ def test_devices_share_a_group_that_holds_only_the_last_hour(before, after):
     together = alerts(3_600_000_000, parts)
     alone = [r for d in devices for r in alerts(None, [part[part["device_id"] == d] for part in parts])]
     assert together == alone and 0 < len(alone) < len(devices)
+
+
+@pytest.mark.parametrize("before,after", [(2, 2), (4, 0)])
+def test_packed_readings_give_the_same_alerts_in_far_fewer_rows(before, after):
+    rng = np.random.default_rng(3)
+    n = 9_000  # most of them from device 1
+    rows = pd.DataFrame({
+        "device_id": np.where(rng.random(n) < 0.7, 1, rng.integers(2, 9, n)),
+        "ts": (pd.Timestamp("2026-03-03", tz="UTC") + pd.to_timedelta(np.arange(n) // 2 * 20, "s")).astype("datetime64[us, UTC]"),
+        "reading_id": np.arange(n), "co2_ppm": np.where(rng.random(n) < 0.1, np.nan, rng.uniform(600, 1_190, n).round())})
+    rows["received_at"] = rows["ts"] + pd.to_timedelta(rng.integers(0, 3, n), "s")
+    rows["device_group"] = (rows["device_id"] % 2).astype("int32")
+    plain = pa.RecordBatch.from_pandas(rows, preserve_index=False)  # NaN becomes null
+    (packed,) = stateful.pack_readings(iter([plain.slice(0, 4_000), plain.slice(4_000, 0), plain.slice(4_000)]))
+    packed = packed.to_pandas()
+    assert len(packed) <= n / stateful.READINGS_PER_ROW + 2
+    assert packed["ts"].max() == rows["ts"].max()
+
+    def alerts(frame, group):
+        state, find = HeldState(), stateful.alert_state_fn(1_000.0, before, after, 3_600_000_000)
+        mine = frame[frame["device_group"] == group]
+        times = mine.select_dtypes("datetimetz").apply(lambda x: x.dt.tz_localize(None))  # as Spark hands them over
+        (found,) = find((group,), iter([mine.assign(**times)]), state)
+        return found
+
+    for group in (0, 1):
+        pd.testing.assert_frame_equal(alerts(packed, group), alerts(rows, group))

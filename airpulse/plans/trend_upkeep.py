trend_table_upkeep: copy only readings that a later arrival can reach

Symptom: Catching up with many arrival days spilled to disk while readings were sorted for each arrival day.
Evidence: 5.9 million readings became 24.5 million rows before the sort, since one late reading brought its whole day along; only 6.0 million rows came out of it.
Fix: A reading takes part in a later arrival day only if a reading of that day or a later one arrived close to it in time order. At the ends of a day and beside repeated times nothing is left out.
Effect: at 1 GB of input CPU 2427 -> 1509 s, shuffle 7.52 -> 7.52 GB, spill 9.40 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 69 -> 22 s, peak JVM execution memory of a task 1141 -> 638 MB; at 6 GB of input CPU 12810 -> 7104 s, shuffle 45.70 -> 45.69 GB, spill 21.72 -> 0.00 GB, read 10.45 -> 10.45 GB, longest task 231 -> 35 s, peak JVM execution memory of a task 2047 -> 839 MB; with hot keys, at 1 GB of input CPU 2476 -> 1525 s, shuffle 7.43 -> 7.42 GB, spill 9.07 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 53 -> 24 s, peak JVM execution memory of a task 1376 -> 638 MB.

@@ -73,17 +73,33 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("device_id", "ts").agg(F.max_by(F.struct("*"), "arrival_day").alias("v")).select("v.*"))
 
 
+def with_last_use(known: DataFrame) -> DataFrame:
+    """Add ``_last_use``: no arrival after that day can reach the reading; null where any may.
+
+    An arrival reaches a reading past fewer than ``BEFORE + AFTER`` other times. So it is one of
+    the next few rows, or one of those arrived later still. One of them may repeat a time; with
+    more repeats, and at the ends of a day, nothing is ruled out.
+    """
+    day = Window.partitionBy("device_id", "day").orderBy("ts")
+    rows = BEFORE + AFTER + 2
+    nearby = day.rowsBetween(-rows, rows)
+    times = F.count_if(~F.col("_repeats")).over(nearby)
+    return (known.withColumn("_repeats", F.lag("ts").over(day).eqNullSafe(F.col("ts")))
+            .withColumn("_last_use", F.when(times >= 2 * rows, F.max(tf.utc_day("received_at")).over(nearby))).drop("_repeats"))
+
+
 def reached_rows(known: DataFrame, near: DataFrame) -> DataFrame:
     """Per batch of ``near``, the rows whose trend its arrivals can change, with the trend after it.
 
-    ``known`` readings take part in every batch from their own arrival day on.
+    ``known`` readings take part in the batches from their own arrival day on that can reach them.
     """
     batches = near.groupBy("device_id", "day").agg(F.collect_list("batch").alias("_batches"))
     arrival_day = tf.utc_day("received_at")
+    last_use = F.coalesce("_last_use", F.array_max("_batches"))
     # Copies for the batches are made after the shuffle by device and day, which the windows share.
-    views = (known.select(*READING).join(batches.hint("merge"), ["device_id", "day"])
-             .withColumn("arrival_day", F.explode(F.filter("_batches", lambda b: b >= arrival_day))).drop("_batches")
-             .withColumn(SEGMENT, F.col("day")))
+    views = (with_last_use(known.select(*READING)).join(batches.hint("merge"), ["device_id", "day"])
+             .withColumn("arrival_day", F.explode(F.filter("_batches", lambda b: b.between(arrival_day, last_use))))
+             .drop("_batches", "_last_use").withColumn(SEGMENT, F.col("day")))
     keys = ["device_id", "arrival_day"]
     latest = clean_readings(views, partition_by=(*keys, SEGMENT)).withColumn("_wins", arrival_day == F.col("arrival_day"))
 

@@ -27,21 +27,19 @@ def reconcile_tables(before: DataFrame, after: DataFrame, keys: Sequence[str], p
     ``change`` is added, removed or changed; ``changed_columns`` names the other columns that
     differ, sorted, and is empty for added and removed rows. Values are compared exactly; null
     equals null and NaN equals NaN. ``part`` names a column with few values that a key
-    determines, such as its day. Only rows of parts whose checksums differ are joined; if
-    the tables are partitioned by it, only those parts are read again. Tables whose columns
-    differ in name, order or type are reported as an error.
+    determines, such as its day. The call itself looks up the parts whose checksums differ.
+    Only their rows are joined; if the tables are partitioned by it, only those parts are
+    read again. Tables whose columns differ in name, order or type are reported as an error.
     """
     if before.dtypes != after.dtypes:
         raise ValueError(f"the tables have different columns: {before.dtypes} and {after.dtypes}")
-    b, a = part_checksums(before, part).alias("b"), part_checksums(after, part).alias("a")
-    same = reduce(Column.__and__, [F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")) for c in ("part", "n", "either", "total")])
-    # Sums that only one side has, by anti joins both ways; one row per part at most.
-    differing = F.broadcast(b.join(a, same, "left_anti").select("part").union(a.join(b, same, "left_anti").select("part"))
-                            .distinct().withColumnRenamed("part", "_part"))
+    sums = part_checksums(before, part).unionAll(part_checksums(after, part))
+    differing = sums.groupBy(sums.columns).count().where("count = 1").select(F.xxhash64("part")).distinct().collect()
+    # As a list, they keep the other parts' folders from being read. Equal hashes only add parts to compare.
+    compared = F.xxhash64(F.col(part)).isin([h for h, in differing])
 
     def rows(df: DataFrame, name: str) -> DataFrame:
-        return (df.join(differing, F.col(part).eqNullSafe(F.col("_part")), "left_semi")
-                .select(*[F.col(f"`{k}`").alias(f"{name}_{i}") for i, k in enumerate(keys)], F.struct("*").alias(name)))
+        return df.where(compared).select(*[F.col(f"`{k}`").alias(f"{name}_{i}") for i, k in enumerate(keys)], F.struct("*").alias(name))
 
     key = reduce(Column.__and__, [F.col(f"old_{i}").eqNullSafe(F.col(f"new_{i}")) for i in range(len(keys))])
     others = sorted(c for c in before.columns if c not in keys)

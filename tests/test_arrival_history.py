@@ -35,6 +35,19 @@ def test_reconciliation_finds_exactly_the_changes(spark):
         reconcile_tables(old, new.select("k", "day", "b", "a", "c"), ["k"], "day")
 
 
+def test_reconciliation_reads_only_differing_parts_again(spark, tmp_path):
+    rows = [(i, day, float(i), None, None) for i, day in enumerate([1, 1, 2, 2, 3, None, None])]
+    tables = []
+    for name, kept in (("old", rows), ("new", [r for r in rows if r[0] not in (2, 5)])):
+        spark.createDataFrame(kept, SCHEMA).write.partitionBy("day").parquet(f"{tmp_path}/{name}")
+        tables.append(spark.read.schema(SCHEMA).parquet(f"{tmp_path}/{name}"))
+    found = reconcile_tables(*tables, ["k"], "day")
+    assert {(r["k"], r["change"]) for r in found.collect()} == {(2, "removed"), (5, "removed")}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == plan.count("PartitionFilters: [xxhash64(day") == 2
+    assert reconcile_tables(tables[0], tables[0], ["k"], "day").isEmpty()
+
+
 def test_fits_grown_by_the_day_equal_the_full_fit(spark, tmp_path):
     rnd, start = random.Random(5), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows = []

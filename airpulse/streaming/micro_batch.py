@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airpulse.functions import time as tf
@@ -60,8 +60,9 @@ class DedupWriter:
         if commits.committed(batch_id):
             return
         prev_max = commits.max_ts()
-        new = (batch.select(*DEDUP_COLUMNS).dropDuplicates(["reading_id"])
-               .withColumn("day", tf.utc_day("ts")).checkpoint(eager=True))
+        latest = Observation()
+        new = (batch.select(*DEDUP_COLUMNS).dropDuplicates(["reading_id"]).withColumn("day", tf.utc_day("ts"))
+               .observe(latest, F.max("ts").alias("ts")).checkpoint(eager=True))
         ontime, late = new, new.limit(0)
         if prev_max is not None:
             watermark = prev_max - self.lateness
@@ -76,7 +77,7 @@ class DedupWriter:
                       .join(written.select("reading_id"), "reading_id", "left_anti"))
         ontime.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(self.out_dir, batch_id))
         late.write.mode("overwrite").partitionBy("day").parquet(_batch_dir(self.late_dir, batch_id))
-        commits.commit(batch_id, new.agg(F.max("ts")).first()[0])
+        commits.commit(batch_id, latest.get["ts"])
 
 
 # ---------------------------------------------------------------- device status

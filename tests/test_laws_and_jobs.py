@@ -338,6 +338,20 @@ def test_late_resend_goes_to_the_late_table(spark):
     assert ids("out") == [1, 2, 6] and ids("late") == [4]
 
 
+def test_each_batch_logs_its_largest_time(spark):
+    from airpulse.streaming.micro_batch import DedupWriter
+    base, t = scratch(), dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+    write = DedupWriter(f"{base}/out", f"{base}/late", f"{base}/commits")
+    batches = [[], [(1, None)], [(2, 5), (3, 4), (3, 4), (4, None)], [(5, 1)], []]  # nothing, no time, repeats, only late, nothing
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame([(k, 1, None if h is None else t + dt.timedelta(hours=h), 500.0, t) for k, h in rows],
+                                    "reading_id long, device_id long, ts timestamp, co2_ppm double, received_at timestamp"), i)
+    logged = spark.read.parquet(f"{base}/commits").select("batch_id", ((F.unix_seconds("max_ts") - int(t.timestamp())) / 3600).alias("h"))
+    assert {r["batch_id"]: r["h"] for r in logged.collect()} == {0: None, 1: None, 2: 5, 3: 1, 4: None}
+    ids = lambda name: sorted(r["reading_id"] for r in spark.read.parquet(f"{base}/{name}").collect())
+    assert ids("out") == [1, 2, 3, 4] and ids("late") == [5]
+
+
 @pytest.mark.parametrize("target_rows", [None, 4, 1])  # blocks of an hour, a quarter and a sixteenth of it
 def test_rolling_max_count_equals_sliding_range_frame(spark, target_rows):
     from airpulse.operators.series import rolling_max_count
